@@ -21,21 +21,21 @@ FILES = "crawl_files"
 SEGMENTS = "segments"
 
 
-def _lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+def lines_table(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, LINES, *columns))
 
 
-def _distinct_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+def distinct_lines_table(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """One row per line_id with ``columns``."""
-    return words.distinct_lines(_lines(spark, tables_dir, "line_id", *columns), "line_id", columns)
+    return words.distinct_lines(lines_table(spark, tables_dir, "line_id", *columns), "line_id", columns)
 
 
-def _word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.word_count(_distinct_lines(spark, tables_dir, "text"))
+def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.word_count(distinct_lines_table(spark, tables_dir, "text"))
 
 
-def _file_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.word_count_per_file(_distinct_lines(spark, tables_dir, "file_id", "text"))
+def file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.word_count_per_file(distinct_lines_table(spark, tables_dir, "file_id", "text"))
 
 
 # Row-level operators: every input row, copies included.
@@ -43,12 +43,12 @@ def _file_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text of every line: ``line_id, text``."""
-    return words.normalize_text(_lines(spark, tables_dir, "line_id", "text"))
+    return words.normalize_text(lines_table(spark, tables_dir, "line_id", "text"))
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence of every line: ``line_id, word``."""
-    return words.tokenize_words(_lines(spark, tables_dir, "line_id", "text"))
+    return words.tokenize_words(lines_table(spark, tables_dir, "line_id", "text"))
 
 
 def classify_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,58 +66,58 @@ def classify_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per length bucket."""
-    return counts.count_by_length(_distinct_lines(spark, tables_dir, "text"))
+    return counts.count_by_length(distinct_lines_table(spark, tables_dir, "text"))
 
 
 def count_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vowel- and consonant-initial word occurrences."""
-    return counts.count_by_initial(_distinct_lines(spark, tables_dir, "text"))
+    return counts.count_by_initial(distinct_lines_table(spark, tables_dir, "text"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact frequency of every distinct word."""
-    return _word_counts(spark, tables_dir)
+    return corpus_word_counts(spark, tables_dir)
 
 
 def count_by_length_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length-bucket counts with the output partition of each bucket."""
-    return counts.count_by_length_partitioned(_distinct_lines(spark, tables_dir, "text"))
+    return counts.count_by_length_partitioned(distinct_lines_table(spark, tables_dir, "text"))
 
 
 def length_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences per length bucket and initial class."""
-    return counts.length_by_initial(_distinct_lines(spark, tables_dir, "text"))
+    return counts.length_by_initial(distinct_lines_table(spark, tables_dir, "text"))
 
 
 def vocabulary_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences, distinct words and hapax legomena in one row."""
-    return counts.vocabulary_summary(_word_counts(spark, tables_dir))
+    return counts.vocabulary_summary(corpus_word_counts(spark, tables_dir))
 
 
 def word_length_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and distinct words per exact word length."""
-    return counts.word_length_spectrum(_word_counts(spark, tables_dir))
+    return counts.word_length_spectrum(corpus_word_counts(spark, tables_dir))
 
 
 def frequency_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct words occurring exactly k times, per k."""
-    return counts.frequency_spectrum(_word_counts(spark, tables_dir))
+    return counts.frequency_spectrum(corpus_word_counts(spark, tables_dir))
 
 
 def dropped_initial_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First characters that keep words out of the initial-letter counts."""
-    return counts.dropped_initial_chars(_word_counts(spark, tables_dir))
+    return counts.dropped_initial_chars(corpus_word_counts(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent words with their rank."""
-    top = ranking.top_k(_word_counts(spark, tables_dir), k, ranking.by_count_then_word())
+    top = ranking.top_k(corpus_word_counts(spark, tables_dir), k, ranking.by_count_then_word())
     return top.select("rank", "word", "cnt")
 
 
 def longest_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k longest distinct words (UTF-16 length), ties by UTF-8 bytes."""
-    sized = _word_counts(spark, tables_dir).withColumn("word_length", utf16_length("word"))
+    sized = corpus_word_counts(spark, tables_dir).withColumn("word_length", utf16_length("word"))
     top = ranking.top_k(sized, k, [F.col("word_length").desc(), F.col("word").asc()])
     return top.select("rank", "word", "word_length", "cnt")
 
@@ -127,29 +127,29 @@ def longest_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word within each file."""
-    return _file_words(spark, tables_dir)
+    return file_word_counts(spark, tables_dir)
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files holding each word, and its total occurrences."""
-    return files.document_frequency(_file_words(spark, tables_dir))
+    return files.document_frequency(file_word_counts(spark, tables_dir))
 
 
 def word_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every word in every file."""
-    return files.word_tfidf(_file_words(spark, tables_dir))
+    return files.word_tfidf(file_word_counts(spark, tables_dir))
 
 
 def file_line_word_byte_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, words and bytes of every listed file."""
-    lines = _lines(spark, tables_dir, "line_id", "file_id", "text")
+    lines = lines_table(spark, tables_dir, "line_id", "file_id", "text")
     listing = read_table(spark, tables_dir, FILES, "file_id", "path")
     return files.file_line_word_byte_counts(lines, listing, distinct_key="line_id")
 
 
 def undecodable_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with lines holding U+FFFD, and their share of such lines."""
-    lines = _lines(spark, tables_dir, "line_id", "file_id", "text")
+    lines = lines_table(spark, tables_dir, "line_id", "file_id", "text")
     listing = read_table(spark, tables_dir, FILES, "file_id", "path")
     return files.undecodable_lines_by_file(lines, listing, distinct_key="line_id")
 
@@ -161,7 +161,7 @@ def _segment_of_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _segment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``segment_id, word, cnt``: per-file counts rolled up to segments."""
     return (
-        _file_words(spark, tables_dir)
+        file_word_counts(spark, tables_dir)
         .join(_segment_of_file(spark, tables_dir), "file_id")
         .groupBy("segment_id", "word")
         .agg(F.sum("cnt").alias("cnt"))
@@ -170,7 +170,7 @@ def _segment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment: lines, words, distinct words, bucket and class counts."""
-    line_ids = _lines(spark, tables_dir, "line_id", "file_id").distinct()
+    line_ids = lines_table(spark, tables_dir, "line_id", "file_id").distinct()
     seg_lines = (
         line_ids.groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -195,7 +195,7 @@ def crawl_word_count_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, SEGMENTS, "segment_id", "crawl"), "segment_id"
     )
     per_crawl = (
-        _file_words(spark, tables_dir)
+        file_word_counts(spark, tables_dir)
         .join(crawl_of_file.select("file_id", "crawl"), "file_id")
         .groupBy("word")
         .agg(
@@ -216,7 +216,7 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     listing = read_table(spark, tables_dir, FILES, "file_id", "landed_at")
     first_file = (
-        _file_words(spark, tables_dir)
+        file_word_counts(spark, tables_dir)
         .select("file_id", "word")
         .join(listing, "file_id")
         .groupBy("word")
@@ -238,7 +238,7 @@ def wet_body_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     wet_files = read_table(spark, tables_dir, FILES, "file_id", "path").where(
         F.col("path").endswith(".warc.wet.gz")
     )
-    lines = _lines(spark, tables_dir, "line_id", "file_id", "byte_offset", "text").join(
+    lines = lines_table(spark, tables_dir, "line_id", "file_id", "byte_offset", "text").join(
         wet_files.select("file_id"), "file_id", "left_semi"
     )
     one_each = words.distinct_lines(lines, "line_id", ("file_id", "byte_offset", "text"))
