@@ -23,16 +23,19 @@ from wordmill.functions.text import (
 from wordmill.operators.words import tokenize_words
 
 
-def _words(df: DataFrame, col: str) -> DataFrame:
-    return tokenize_words(df.select(col), col)
+def _words(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return tokenize_words(df.select(*by, col), col)
 
 
-def count_by_length(df: DataFrame, col: str = "text") -> DataFrame:
-    """Word occurrences per length bucket: ``bucket, cnt``; at most four rows."""
+def count_by_length(df: DataFrame, col: str = "text", by: tuple[str, ...] = ()) -> DataFrame:
+    """Word occurrences per length bucket: ``bucket, cnt``; at most four rows.
+
+    With ``by``, counts per value of those columns as well: ``*by, bucket, cnt``.
+    """
     return (
-        _words(df, col)
-        .select(length_bucket(utf16_length("word")).alias("bucket"))
-        .groupBy("bucket")
+        _words(df, col, by)
+        .select(*by, length_bucket(utf16_length("word")).alias("bucket"))
+        .groupBy(*by, "bucket")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import length_bucket, utf16_length, words_of
 from wordmill.operators import counts
 from wordmill.operators.language import predict_language, train_language_model
 from wordmill.sources.tables import read_table, spread
@@ -29,13 +28,7 @@ def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_length_histogram_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word occurrences per language and length bucket; a null language is its own group."""
-    docs = _documents(spark, tables_dir, "lang", "text")
-    return (
-        docs.select("lang", F.explode(words_of("text")).alias("word"))
-        .select("lang", length_bucket(utf16_length("word")).alias("bucket"))
-        .groupBy("lang", "bucket")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    return counts.count_by_length(_documents(spark, tables_dir, "lang", "text"), by=("lang",))
 
 
 def language_from_word_profile(spark: SparkSession, tables_dir: str, holdout_every: int = 5) -> DataFrame:
