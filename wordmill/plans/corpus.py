@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import first_char, utf16_length, words_of
+from wordmill.functions.text import utf16_length
 from wordmill.operators import counts, files, ranking, words
+from wordmill.session import new_scratch_dir
+from wordmill.sources import tsv
 from wordmill.sources.tables import read_table, spread
 
 LINES = "text_lines"
@@ -244,3 +246,21 @@ def wet_body_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     one_each = words.distinct_lines(lines, "line_id", ("file_id", "byte_offset", "text"))
     body = files.header_flags(one_each).where(~F.col("in_header"))
     return counts.word_count(body.select("text"))
+
+
+# Count files written and read back.
+
+
+def word_counts_tsv_roundtrip(spark: SparkSession, tables_dir: str, num_files: int = 4) -> DataFrame:
+    """Write the corpus word counts as ``num_files`` sorted TSV files in a new folder; read them back."""
+    out = new_scratch_dir(spark, "word-counts")
+    tsv.write_counts_tsv(corpus_word_counts(spark, tables_dir), "word", out, num_files=num_files)
+    return tsv.read_counts_tsv(spark, out, "word")
+
+
+def length_counts_partitioned_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the routed length histogram into two numbered files; read it back with the file number."""
+    out = new_scratch_dir(spark, "length-counts")
+    routed = counts.count_by_length_partitioned(distinct_lines_table(spark, tables_dir, "text"))
+    tsv.write_counts_partitioned(routed, "bucket", out, num_partitions=2)
+    return tsv.read_counts_tsv(spark, out, "bucket", with_file_number=True)

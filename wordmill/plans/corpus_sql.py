@@ -218,3 +218,7 @@ WET_BODY_WORD_COUNT_SQL = (
     f"bw AS (SELECT {_WORDS_OF} AS word FROM body) "
     "SELECT word, count(*) AS cnt FROM bw GROUP BY 1"
 )
+
+WORD_COUNTS_TSV_ROUNDTRIP_SQL = WORD_COUNT_SQL
+
+LENGTH_COUNTS_PARTITIONED_ROUNDTRIP_SQL = COUNT_BY_LENGTH_PARTITIONED_SQL

@@ -20,6 +20,7 @@ import logging
 import os
 import sys
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,12 +117,20 @@ def length_histogram_per_folder(
     return outputs
 
 
+def _read_new_input(query) -> bool:
+    """Whether any micro-batch of a finished query moved its source offsets."""
+    return any(
+        src["startOffset"] != src["endOffset"] for p in query.recentProgress for src in p["sources"]
+    )
+
+
 def resumable_word_frequency_job(
     spark: SparkSession,
     inputs: str,
     output: str,
     files_per_step: int = 16,
     num_files: int | None = None,
+    on_step: Callable[[int], None] | None = None,
 ) -> None:
     """Word frequency that can be stopped at any moment and restarted with the same arguments.
 
@@ -137,6 +146,8 @@ def resumable_word_frequency_job(
     * when every file is counted, the steps' counts are merged and written
       to a staging folder, which is renamed to ``output`` in one move. A
       stop before the rename leaves no output at all.
+
+    ``on_step`` is called with each finished step's number.
     """
     if fs.exists(spark, f"{output.rstrip('/')}/_SUCCESS"):
         return
@@ -145,15 +156,22 @@ def resumable_word_frequency_job(
 
     def count_step(batch: DataFrame, step: int) -> None:
         counts.word_count(batch.select("text")).write.mode("overwrite").parquet(f"{steps_dir}/step={step}")
-
-    query = (
-        stream_text_lines(spark, inputs, max_files_per_trigger=files_per_step)
-        .writeStream.foreachBatch(count_step)
-        .option("checkpointLocation", f"{progress}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        if on_step is not None:
+            on_step(step)
+
+    # A pass ends when the input is exhausted or the query is stopped; a
+    # pass that finds nothing left to count proves the input is done.
+    while True:
+        query = (
+            stream_text_lines(spark, inputs, max_files_per_trigger=files_per_step)
+            .writeStream.foreachBatch(count_step)
+            .option("checkpointLocation", f"{progress}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        if not _read_new_input(query):
+            break
     if fs.exists(spark, steps_dir):
         merged = counts.merge_counts(spark.read.parquet(steps_dir).select("word", "cnt"))
     else:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wordmill.operators import shards
 from wordmill.sources.tables import read_table
@@ -25,3 +26,26 @@ def run_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One total per word over all map-task outputs of all runs."""
     return shards.merge_shard_counts(read_table(spark, tables_dir, SHARDS, "run_id", "shard", "word", "cnt"))
+
+
+def upsert_word_totals(spark: SparkSession, tables_dir: str, steps: int = 3) -> DataFrame:
+    """Keep stored word totals current by merging the run log's runs as they finish.
+
+    The runs are offered to the store in ``steps`` groups in order of
+    submission, each merged into the stored table, and the last group is
+    offered a second time, which changes nothing. Returns the stored totals.
+    """
+    from wordmill.plans.totals import merge_runs, read_totals
+    from wordmill.session import new_scratch_dir
+
+    store = new_scratch_dir(spark, "word-totals")
+    runs = read_table(spark, tables_dir, RUNS, "run_id", "job", "output_path", "status", "submitted_at")
+    shard_rows = read_table(spark, tables_dir, SHARDS, "run_id", "shard", "word", "cnt")
+    order = runs.select(
+        "run_id", F.ntile(steps).over(Window.orderBy("submitted_at", "run_id")).alias("step")
+    )
+    staged = runs.join(order, "run_id")
+    for step in range(1, steps + 1):
+        merge_runs(spark, store, staged.where(F.col("step") == step).drop("step"), shard_rows)
+    merge_runs(spark, store, staged.where(F.col("step") == steps).drop("step"), shard_rows)
+    return read_totals(spark, store)

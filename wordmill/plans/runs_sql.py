@@ -15,3 +15,10 @@ MERGE_COUNTS_SQL = (
     "WITH s AS (SELECT DISTINCT run_id, shard, word, cnt FROM count_shards) "
     "SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM s GROUP BY 1"
 )
+
+UPSERT_WORD_TOTALS_SQL = (
+    "WITH latest AS (SELECT output_path, arg_max(run_id, (submitted_at, run_id)) AS run_id FROM count_runs "
+    "WHERE job = 'word_frequency' AND status = 'SUCCEEDED' GROUP BY 1), "
+    "s AS (SELECT DISTINCT run_id, shard, word, cnt FROM count_shards WHERE run_id IN (SELECT run_id FROM latest)) "
+    "SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM s GROUP BY 1 HAVING sum(cnt) > 0"
+)
