@@ -20,6 +20,7 @@ from wordmill.functions.text import (
     utf16_length,
     words_of,
 )
+from wordmill.session import checkpoint_root
 
 # Size of the byte ranges a file is cut into for ordered scans over its
 # lines; one range is one unit of work, whatever the size of the file.
@@ -142,8 +143,13 @@ def word_tfidf(file_words: DataFrame) -> DataFrame:
     tf is the word's share of its file's occurrences, idf is ln(N / files)
     with N the number of files holding any word. The per-file totals and
     per-word file counts are aggregated separately and joined back by key;
-    N is a scalar subquery.
+    N is a scalar subquery. Joins on ``word`` meet hot words (``the`` is in
+    every file); adaptive execution splits such skewed join partitions.
     """
+    # file_words feeds three aggregations and the final join; written once
+    # to the checkpoint folder, the text behind it is split and shuffled once.
+    checkpoint_root(file_words.sparkSession)
+    file_words = file_words.checkpoint(eager=True)
     totals = file_words.groupBy("file_id").agg(F.sum("cnt").alias("total"))
     df_words = file_words.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     n_files = totals.select(F.count(F.lit(1))).scalar()

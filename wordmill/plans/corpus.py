@@ -24,11 +24,21 @@ SEGMENTS = "segments"
 
 
 def lines_table(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LINES, *columns))
+    """The line table with ``columns``, as stored."""
+    return read_table(spark, tables_dir, LINES, *columns)
+
+
+def spread_lines_table(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The line table spread over the cores, for work done per row before any shuffle."""
+    return spread(lines_table(spark, tables_dir, *columns))
 
 
 def distinct_lines_table(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """One row per line_id with ``columns``."""
+    """One row per line_id with ``columns``.
+
+    The de-duplicating shuffle also spreads the lines over the cluster, so
+    the words are split after it, in parallel, whatever the input layout.
+    """
     return words.distinct_lines(lines_table(spark, tables_dir, "line_id", *columns), "line_id", columns)
 
 
@@ -45,12 +55,12 @@ def file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text of every line: ``line_id, text``."""
-    return words.normalize_text(lines_table(spark, tables_dir, "line_id", "text"))
+    return words.normalize_text(spread_lines_table(spark, tables_dir, "line_id", "text"))
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence of every line: ``line_id, word``."""
-    return words.tokenize_words(lines_table(spark, tables_dir, "line_id", "text"))
+    return words.tokenize_words(spread_lines_table(spark, tables_dir, "line_id", "text"))
 
 
 def classify_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,14 +154,14 @@ def word_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_line_word_byte_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, words and bytes of every listed file."""
-    lines = lines_table(spark, tables_dir, "line_id", "file_id", "text")
+    lines = spread_lines_table(spark, tables_dir, "line_id", "file_id", "text")
     listing = read_table(spark, tables_dir, FILES, "file_id", "path")
     return files.file_line_word_byte_counts(lines, listing, distinct_key="line_id")
 
 
 def undecodable_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with lines holding U+FFFD, and their share of such lines."""
-    lines = lines_table(spark, tables_dir, "line_id", "file_id", "text")
+    lines = spread_lines_table(spark, tables_dir, "line_id", "file_id", "text")
     listing = read_table(spark, tables_dir, FILES, "file_id", "path")
     return files.undecodable_lines_by_file(lines, listing, distinct_key="line_id")
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wordmill.operators import sketches
 from wordmill.operators.words import tokenize_words
 from wordmill.operators.zipf import zipf_fit
-from wordmill.plans.corpus import FILES, distinct_lines_table, lines_table, corpus_word_counts
+from wordmill.plans.corpus import FILES, corpus_word_counts, distinct_lines_table, spread_lines_table
 from wordmill.sources.tables import read_table
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
-    return sketches.approx_distinct_words(lines_table(spark, tables_dir, "text"))
+    return sketches.approx_distinct_words(spread_lines_table(spark, tables_dir, "text"))
 
 
 def approx_distinct_words_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def approx_distinct_words_per_segment(spark: SparkSession, tables_dir: str) -> D
     per-file sketch table is joined with the file listing and unioned per
     segment.
     """
-    per_file = sketches.word_sketches(lines_table(spark, tables_dir, "file_id", "text"), "file_id")
+    per_file = sketches.word_sketches(spread_lines_table(spark, tables_dir, "file_id", "text"), "file_id")
     listing = read_table(spark, tables_dir, FILES, "file_id", "segment_id")
     return sketches.estimate_distinct(per_file.join(listing, "file_id"), "segment_id")
 
