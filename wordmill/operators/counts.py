@@ -54,6 +54,21 @@ def count_by_initial(df: DataFrame, col: str = "text") -> DataFrame:
     )
 
 
+def count_by_initial_letter(df: DataFrame, col: str = "text") -> DataFrame:
+    """Occurrences per first letter a-z: ``initial, initial_class, cnt``.
+
+    The per-letter breakdown of ``count_by_initial``: the same words are
+    kept, so the sums per class are that operator's counts.
+    """
+    return (
+        _words(df, col)
+        .select(first_char("word").alias("initial"), initial_class("word").alias("initial_class"))
+        .where(F.col("initial_class").isNotNull())
+        .groupBy("initial", "initial_class")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
 def length_by_initial(df: DataFrame, col: str = "text") -> DataFrame:
     """Occurrences per length bucket and initial class; dropped words are in no row."""
     return (

@@ -201,22 +201,57 @@ def top_words_per_segment(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return top.select("segment_id", "rank", "word", "cnt")
 
 
-def crawl_word_count_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts in the two crawls side by side, and their difference."""
-    crawl_of_file = _segment_of_file(spark, tables_dir).join(
+def _crawl_of_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _segment_of_file(spark, tables_dir).join(
         read_table(spark, tables_dir, SEGMENTS, "segment_id", "crawl"), "segment_id"
-    )
+    ).select("file_id", "crawl")
+
+
+def crawl_word_count_delta(
+    spark: SparkSession, tables_dir: str, earlier: str = "CRAWL-2026-09", later: str = "CRAWL-2026-10"
+) -> DataFrame:
+    """Word counts in two crawls side by side, and the change from the earlier to the later.
+
+    Columns are named after the crawls' last two name parts
+    (``cnt_2026_09``, ``cnt_2026_10``); a word absent from a crawl counts 0.
+    """
+    a = "cnt_" + "_".join(earlier.split("-")[-2:])
+    b = "cnt_" + "_".join(later.split("-")[-2:])
     per_crawl = (
         file_word_counts(spark, tables_dir)
-        .join(crawl_of_file.select("file_id", "crawl"), "file_id")
+        .join(_crawl_of_file(spark, tables_dir), "file_id")
         .groupBy("word")
         .agg(
-            F.sum(F.when(F.col("crawl") == "CRAWL-2026-09", F.col("cnt")).otherwise(0)).alias("cnt_2026_09"),
-            F.sum(F.when(F.col("crawl") == "CRAWL-2026-10", F.col("cnt")).otherwise(0)).alias("cnt_2026_10"),
+            F.sum(F.when(F.col("crawl") == earlier, F.col("cnt")).otherwise(0)).alias(a),
+            F.sum(F.when(F.col("crawl") == later, F.col("cnt")).otherwise(0)).alias(b),
         )
-        .where((F.col("cnt_2026_09") > 0) | (F.col("cnt_2026_10") > 0))
+        .where((F.col(a) > 0) | (F.col(b) > 0))
+    )
+    return per_crawl.withColumn("delta", F.col(b) - F.col(a))
+
+
+def count_by_initial_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per first letter a-z, with the letter's class."""
+    return counts.count_by_initial_letter(distinct_lines_table(spark, tables_dir, "text"))
+
+
+def length_histogram_by_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word occurrences per crawl and length bucket: ``crawl, bucket, cnt``.
+
+    Counted per file first, then rolled up through the file listing, so the
+    raw lines are never joined with the listing.
+    """
+    per_file = length_histogram_by_file(spark, tables_dir)
+    return (
+        per_file.join(_crawl_of_file(spark, tables_dir), "file_id")
+        .groupBy("crawl", "bucket")
+        .agg(F.sum("cnt").alias("cnt"))
     )
-    return per_crawl.withColumn("delta", F.col("cnt_2026_10") - F.col("cnt_2026_09"))
+
+
+def length_histogram_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word occurrences per file and length bucket: ``file_id, bucket, cnt``, for spotting junk-heavy files."""
+    return counts.count_by_length(distinct_lines_table(spark, tables_dir, "file_id", "text"), by=("file_id",))
 
 
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

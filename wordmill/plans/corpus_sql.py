@@ -222,3 +222,23 @@ WET_BODY_WORD_COUNT_SQL = (
 WORD_COUNTS_TSV_ROUNDTRIP_SQL = WORD_COUNT_SQL
 
 LENGTH_COUNTS_PARTITIONED_ROUNDTRIP_SQL = COUNT_BY_LENGTH_PARTITIONED_SQL
+
+COUNT_BY_INITIAL_LETTER_SQL = (
+    f"WITH {WORDS}, c AS (SELECT left(word, 1) AS initial, "
+    + INITIAL.format(w="word")
+    + " AS initial_class FROM words) SELECT initial, initial_class, count(*) AS cnt FROM c "
+    "WHERE initial_class IS NOT NULL GROUP BY 1, 2"
+)
+
+LENGTH_HISTOGRAM_BY_FILE_SQL = (
+    f"WITH {WORDS} SELECT file_id, "
+    + BUCKET.format(n=UTF16_LENGTH.format(w="word"))
+    + " AS bucket, count(*) AS cnt FROM words GROUP BY 1, 2"
+)
+
+LENGTH_HISTOGRAM_BY_CRAWL_SQL = (
+    f"WITH {WORDS} SELECT crawl, "
+    + BUCKET.format(n=UTF16_LENGTH.format(w="word"))
+    + " AS bucket, count(*) AS cnt FROM words JOIN crawl_files USING (file_id) JOIN segments USING (segment_id) "
+    "GROUP BY 1, 2"
+)
