@@ -138,3 +138,16 @@ def test_resumable_job_survives_a_crash(spark, tmp_path):
     assert {"step=0"} <= steps_before
     got = {r.word: r.cnt for r in read_counts_tsv(spark, out, "word").collect()}
     assert got == expected
+
+
+def test_file_count_holds_after_an_aggregation(spark, tmp_path):
+    # The session runs with as many shuffle partitions as files requested, the
+    # case where the routing shuffle could be merged with the aggregation's.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.createDataFrame([(f"w{i % 50}",) for i in range(500)], "word string")
+    counted = df.groupBy("word").count().withColumnRenamed("count", "cnt")
+    out = str(tmp_path / "out")
+    write_counts_tsv(counted, "word", out, num_files=n)
+    assert len(_files(out)) == n
+    back = {tuple(r) for r in read_counts_tsv(spark, out, "word").collect()}
+    assert back == {(f"w{i}", 10) for i in range(50)}
