@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.operators.counts import merge_counts
+
 
 def run_word_totals(shards: DataFrame) -> DataFrame:
     """Each run's final word counts, rebuilt from its tasks: ``run_id, word, cnt``.
@@ -36,7 +38,7 @@ def merge_shard_counts(shards: DataFrame) -> DataFrame:
     map-side partial aggregate, so a word present in every run (``the``)
     reaches its final task as one row per upstream task.
     """
-    return run_word_totals(shards).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    return merge_counts(run_word_totals(shards).select("word", "cnt"))
 
 
 def run_cpu_by_cluster_size(runs: DataFrame) -> DataFrame:

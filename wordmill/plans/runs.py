@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import shards
@@ -41,11 +41,13 @@ def upsert_word_totals(spark: SparkSession, tables_dir: str, steps: int = 3) ->
     store = new_scratch_dir(spark, "word-totals")
     runs = read_table(spark, tables_dir, RUNS, "run_id", "job", "output_path", "status", "submitted_at")
     shard_rows = read_table(spark, tables_dir, SHARDS, "run_id", "shard", "word", "cnt")
-    order = runs.select(
-        "run_id", F.ntile(steps).over(Window.orderBy("submitted_at", "run_id")).alias("step")
-    )
-    staged = runs.join(order, "run_id")
-    for step in range(1, steps + 1):
-        merge_runs(spark, store, staged.where(F.col("step") == step).drop("step"), shard_rows)
-    merge_runs(spark, store, staged.where(F.col("step") == steps).drop("step"), shard_rows)
+    # Step boundaries are approximate quantiles of the submission time: a
+    # handful of values, computed without ordering the whole log in one task.
+    epoch = F.unix_micros("submitted_at").cast("double")
+    cuts = runs.select(epoch.alias("t")).approxQuantile("t", [i / steps for i in range(1, steps)], 0.001)
+    step = sum((F.when(epoch > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    staged = runs.withColumn("step", step)
+    for n in range(steps):
+        merge_runs(spark, store, staged.where(F.col("step") == n).drop("step"), shard_rows)
+    merge_runs(spark, store, staged.where(F.col("step") == steps - 1).drop("step"), shard_rows)
     return read_totals(spark, store)
