@@ -35,4 +35,5 @@ def spread(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Two tasks per core even out rows of very different lengths.
+    return df.repartition(2 * cores)
