@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,30 +53,41 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
 
 
 def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary over batches of words.
+    """Per-task Misra-Gries summary over Arrow batches of words.
 
     The summary keeps at most ``capacity`` counters. Each batch is counted
     exactly, added in, and, when more than ``capacity`` counters remain,
     every counter is lowered by the (capacity+1)-th largest value and those
     at or below zero are dropped. A word's counter then undercounts it by at
     most n / (capacity + 1), n being the task's word occurrences. The task
-    also emits one row with a null word holding n.
+    also emits one row with a null word holding n. All counting runs in
+    Arrow's vectorized kernels; no Python object is made per word.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.table({"word": pa.array([], pa.string()), "cnt": pa.array([], pa.int64())})
         total = 0
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            total += len(batch)
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "cnt": [total]})], ignore_index=True)
+            total += batch.num_rows
+            counted = pc.value_counts(batch.column(0))
+            part = pa.table({"word": counted.field("values"), "cnt": counted.field("counts").cast(pa.int64())})
+            summary = (
+                pa.concat_tables([summary, part])
+                .group_by("word")
+                .aggregate([("cnt", "sum")])
+                .rename_columns(["word", "cnt"])
+            )
+            if summary.num_rows > capacity:
+                cut = pc.select_k_unstable(summary, k=capacity + 1, sort_keys=[("cnt", "descending")])
+                floor = summary["cnt"].take(cut)[capacity].as_py()
+                kept = summary.filter(pc.greater(summary["cnt"], floor))
+                summary = kept.set_column(1, "cnt", pc.subtract(kept["cnt"], floor))
+        summary = pa.concat_tables(
+            [summary, pa.table({"word": pa.array([None], pa.string()), "cnt": pa.array([total], pa.int64())})]
+        )
+        yield from summary.to_batches()
 
     return summarise
 
@@ -93,7 +105,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.005, capacity: int = 4000)
     ``share`` can be reported. Memory per task is bounded by ``capacity``
     plus one batch.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, cnt long")
+    summaries = words.select("word").mapInArrow(_misra_gries(capacity), "word string, cnt long")
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     n = merged.where(F.col("word").isNull()).select(F.sum("cnt")).scalar()
     threshold = n * F.lit(share) - n / F.lit(capacity + 1)
