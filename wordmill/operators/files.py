@@ -166,7 +166,7 @@ def word_tfidf(file_words: DataFrame) -> DataFrame:
     )
 
 
-def header_flags(lines: DataFrame, header_start: str = "WARC/1.0") -> DataFrame:
+def header_flags(lines: DataFrame, header_start: str = "WARC/1.0", range_bytes: int = FILE_RANGE_BYTES) -> DataFrame:
     """Flag the record-header lines of WET files: adds boolean ``in_header``.
 
     A header block runs from a line equal to ``header_start`` through the
@@ -180,7 +180,7 @@ def header_flags(lines: DataFrame, header_start: str = "WARC/1.0") -> DataFrame:
     window runs within each range, and the maxima carried in from earlier
     ranges come from a small per-range summary.
     """
-    rng = F.floor(F.col("byte_offset") / F.lit(FILE_RANGE_BYTES)).cast("long")
+    rng = F.floor(F.col("byte_offset") / F.lit(range_bytes)).cast("long")
     marked = lines.withColumn("_range", rng).withColumn(
         "_start", F.when(F.col("text") == header_start, F.col("byte_offset"))
     ).withColumn("_empty", F.when(F.col("text") == "", F.col("byte_offset")))
