@@ -7,7 +7,6 @@ from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from wordmill.operators import sketches, zipf
 from wordmill.plans import corpus, documents, estimates
