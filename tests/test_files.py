@@ -151,3 +151,14 @@ def test_file_count_holds_after_an_aggregation(spark, tmp_path):
     assert len(_files(out)) == n
     back = {tuple(r) for r in read_counts_tsv(spark, out, "word").collect()}
     assert back == {(f"w{i}", 10) for i in range(50)}
+
+
+def test_report_command_line(spark, data_dir, tmp_path):
+    from wordmill.plans import report
+
+    out = str(tmp_path / "report")
+    tables = os.path.join(data_dir, "sf0.001")
+    assert report.main(["count_by_length", tables, out]) == 0
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert {b for b, _ in got} <= {"short", "medium", "long", "extra-long"}
+    assert report.main(["count_by_length", tables, out]) == 1
