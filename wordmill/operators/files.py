@@ -166,12 +166,18 @@ def word_tfidf(file_words: DataFrame) -> DataFrame:
     )
 
 
-def header_flags(lines: DataFrame, header_start: str = "WARC/1.0", range_bytes: int = FILE_RANGE_BYTES) -> DataFrame:
+def header_flags(
+    lines: DataFrame,
+    header_start: str = "WARC/1.0",
+    range_bytes: int = FILE_RANGE_BYTES,
+    distinct: bool = False,
+) -> DataFrame:
     """Flag the record-header lines of WET files: adds boolean ``in_header``.
 
     A header block runs from a line equal to ``header_start`` through the
     next empty line, inclusive. Lines need ``file_id``, ``byte_offset`` and
-    ``text``, with each line once.
+    ``text``, with each line once, or, with ``distinct``, rows that are full
+    copies of each other, which are then dropped.
 
     A line is in a header when the last start line at or before it comes
     after the last empty line strictly before it. Both "last" values are
@@ -181,14 +187,13 @@ def header_flags(lines: DataFrame, header_start: str = "WARC/1.0", range_bytes:
     ranges come from a small per-range summary.
     """
     rng = F.floor(F.col("byte_offset") / F.lit(range_bytes)).cast("long")
-    marked = lines.withColumn("_range", rng).withColumn(
-        "_start", F.when(F.col("text") == header_start, F.col("byte_offset"))
-    ).withColumn("_empty", F.when(F.col("text") == "", F.col("byte_offset")))
-    upto = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = marked.withColumn("_last_start", F.max("_start").over(upto)).withColumn(
-        "_last_empty", F.max("_empty").over(before)
+    marked = (
+        lines.withColumn("_range", rng)
+        .withColumn("_start", F.when(F.col("text") == header_start, F.col("byte_offset")))
+        .withColumn("_empty", F.when(F.col("text") == "", F.col("byte_offset")))
     )
+    # Per-range maxima, aggregated map-side straight from the rows: copies of
+    # a line cannot change a maximum, so this side never shuffles text.
     earlier = Window.partitionBy("file_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         marked.groupBy("file_id", "_range")
@@ -200,6 +205,15 @@ def header_flags(lines: DataFrame, header_start: str = "WARC/1.0", range_bytes:
             F.max("_re").over(earlier).alias("_carry_empty"),
         )
     )
+    if distinct:
+        # Partitioned by (file, range), the copies meet in one task, and the
+        # windows below need no further shuffle.
+        marked = marked.repartition("file_id", "_range").distinct()
+    upto = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = marked.withColumn("_last_start", F.max("_start").over(upto)).withColumn(
+        "_last_empty", F.max("_empty").over(before)
+    )
     joined = local.join(carry, ["file_id", "_range"], "left")
     last_start = F.greatest("_last_start", "_carry_start")
     last_empty = F.greatest("_last_empty", "_carry_empty")

@@ -288,8 +288,7 @@ def wet_body_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_table(spark, tables_dir, "line_id", "file_id", "byte_offset", "text").join(
         wet_files.select("file_id"), "file_id", "left_semi"
     )
-    one_each = words.distinct_lines(lines, "line_id", ("file_id", "byte_offset", "text"))
-    body = files.header_flags(one_each).where(~F.col("in_header"))
+    body = files.header_flags(lines, distinct=True).where(~F.col("in_header"))
     return counts.word_count(body.select("text"))
 
 
