@@ -206,9 +206,11 @@ def header_flags(
         )
     )
     if distinct:
-        # Partitioned by (file, range), the copies meet in one task, and the
-        # windows below need no further shuffle.
-        marked = marked.repartition("file_id", "_range").distinct()
+        # A plain distinct drops copies map-side before its shuffle, so even
+        # a line copied into a third of all rows reaches the next stage as
+        # one row per task. Partitioning by (file, range) first would save
+        # the second shuffle but send every copy of such a line to one task.
+        marked = marked.distinct()
     upto = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("file_id", "_range").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = marked.withColumn("_last_start", F.max("_start").over(upto)).withColumn(
