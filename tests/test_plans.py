@@ -33,7 +33,11 @@ def test_line_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<line_id:bigint,text:string>" in _plan(df)
 
 
-def test_shard_totals_shuffle_once(spark, data_dir):
-    df = runs.run_word_totals(spark, os.path.join(data_dir, "sf0.001"))
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") <= 1
+def test_every_shuffle_follows_a_partial_aggregate(spark, data_dir):
+    """Copies and hot keys shrink map-side before each exchange of the shard merge."""
+    df = runs.merge_counts(spark, os.path.join(data_dir, "sf0.001"))
+    lines = _plan(df).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1]

@@ -16,16 +16,15 @@ from wordmill.operators.counts import merge_counts
 def run_word_totals(shards: DataFrame) -> DataFrame:
     """Each run's final word counts, rebuilt from its tasks: ``run_id, word, cnt``.
 
-    The rows are hash-partitioned once on (run_id, word); both the removal
-    of re-delivered rows (keyed by run_id, shard, word) and the sum per
-    (run_id, word) then run inside those partitions with no further
-    shuffle. A (run_id, word) group holds at most one row per task and
-    delivery, so no group can grow with the data.
+    Re-delivered rows are full copies, so a ``distinct`` over the four
+    columns removes them; it collapses copies map-side, before its shuffle,
+    however many copies one row has. The sum per (run_id, word) then starts
+    with a partial aggregate as well, so a word present in every task of a
+    run reaches its final task as one row per upstream task.
     """
     return (
         shards.select("run_id", "shard", "word", "cnt")
-        .repartition("run_id", "word")
-        .dropDuplicates(["run_id", "shard", "word"])
+        .distinct()
         .groupBy("run_id", "word")
         .agg(F.sum("cnt").alias("cnt"))
     )
