@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 # Settings every job here relies on. UTC makes hourly windows whole UTC hours;
 # AQE coalesces small shuffle partitions, splits skewed join partitions and
 # turns joins with a small measured side into broadcast joins at run time.
+# Streaming state (running counts hold a whole vocabulary) lives in RocksDB on
+# local disk instead of the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
