@@ -14,8 +14,8 @@ words: all words with the same count k occupy a block of consecutive ranks
 R_k + 1 .. R_k + m_k, where m_k words have count k and R_k words have a
 larger count, so their share of A is k * (ln (R_k + m_k)! - ln R_k!). Spark
 computes this from the frequency spectrum (one row per distinct count, at
-most sqrt(2N) rows) with a distributed running total, and only the three
-sums reach the driver.
+most sqrt(2N) rows) with a distributed running total and built-in
+expressions, and only the three sums reach the driver.
 """
 
 from __future__ import annotations
@@ -23,10 +23,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from wordmill.operators.ranking import running_totals
 
@@ -36,10 +34,28 @@ _BERNOULLI = (1.0 / 6.0, -1.0 / 30.0, 1.0 / 42.0, -1.0 / 30.0)
 _DIRECT_TERMS = 10_000
 
 
-@F.pandas_udf(DoubleType())
-def log_factorial(n: pd.Series) -> pd.Series:
-    """ln(n!) of a column of non-negative integers."""
-    return pd.Series(np.vectorize(math.lgamma, otypes=[float])(n.astype("float64") + 1.0))
+# ln(n!) for n = 0..20, computed exactly; larger n use the Stirling series.
+_SMALL_LOG_FACTORIALS = [math.lgamma(n + 1.0) for n in range(21)]
+
+
+def log_factorial(n: Column) -> Column:
+    """ln(n!) of a non-negative integer column, as a built-in expression.
+
+    Exact for n <= 20. Above that, the Stirling series
+    n ln n - n + ln(2 pi n) / 2 + 1/(12n) - 1/(360n^3) + 1/(1260n^5) is accurate
+    to better than 1e-15 relative.
+    """
+    x = n.cast("double")
+    stirling = (
+        x * F.log(x)
+        - x
+        + F.log(F.lit(2.0 * math.pi) * x) / 2.0
+        + F.lit(1.0) / (12.0 * x)
+        - F.lit(1.0) / (360.0 * F.pow(x, 3))
+        + F.lit(1.0) / (1260.0 * F.pow(x, 5))
+    )
+    table = F.array(*[F.lit(v) for v in _SMALL_LOG_FACTORIALS])
+    return F.when(n <= 20, F.element_at(table, (n + 1).cast("int"))).otherwise(stirling)
 
 
 def _generalized_harmonic(v: int, s: float) -> float:
