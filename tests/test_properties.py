@@ -39,3 +39,41 @@ def test_merge_of_any_split_equals_one_pass(spark, rows, cut):
     left, right = df.where(F.col("doc_id") < cut), df.where(F.col("doc_id") >= cut)
     merged = counts.merge_counts(counts.word_count(left), counts.word_count(right))
     assert sorted(merged.collect()) == sorted(counts.word_count(df).collect())
+
+
+FILE_ALPHABET = "abcXYZ.,'-09 \t\f\u000b éİΣ\U0001F600“"
+file_lines = st.lists(st.text(alphabet=FILE_ALPHABET, max_size=30), min_size=1, max_size=8)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=st.lists(st.tuples(file_lines, st.booleans(), st.booleans()), min_size=1, max_size=3))
+def test_jobs_over_generated_files(spark, tmp_path_factory, files):
+    import gzip
+    import os
+
+    from wordmill.plans import jobs
+    from wordmill.sources.tsv import read_counts_tsv
+
+    root = tmp_path_factory.mktemp("gen")
+    folder = root / "seg"
+    folder.mkdir()
+    expected_lines = []
+    for i, (lines, compressed, crlf) in enumerate(files):
+        body = ("\r\n" if crlf else "\n").join(lines) + "\n"
+        data = ("\ufeff" + body).encode("utf-8")
+        name = f"f{i}.txt.gz" if compressed else f"f{i}.txt"
+        (folder / name).write_bytes(gzip.compress(data) if compressed else data)
+        expected_lines += lines
+    words_expected = Counter(w for line in expected_lines for w in reference_words.words(line))
+    out = str(root / "words")
+    assert jobs.run_job(spark, "word_frequency", [str(folder)], out) == 0
+    got = {r.word: r.cnt for r in read_counts_tsv(spark, out, "word").collect()}
+    assert got == dict(words_expected)
+    out = str(root / "lengths")
+    assert jobs.run_job(spark, "length_histogram", [str(folder)], out) == 0
+    want = Counter()
+    for w, n in words_expected.items():
+        want[reference_words.bucket(reference_words.utf16_length(w))] += n
+    got = {r.bucket: r.cnt for r in read_counts_tsv(spark, out, "bucket").collect()}
+    assert got == dict(want)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
