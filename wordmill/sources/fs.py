@@ -36,9 +36,3 @@ def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
 
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove ``path`` recursively. Only for folders the caller created in this run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
