@@ -33,15 +33,11 @@ _APPLIED_SCHEMA = "output_path string, run_id bigint, submitted_at timestamp"
 
 
 def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fsys = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fsys.exists(path):
-        return []
+    """Committed version numbers of the store, oldest first."""
     found = []
-    for status in fsys.listStatus(path):
-        m = _VERSION.search(status.getPath().getName())
-        if m and fsys.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
+    for name in fs.list_names(spark, store):
+        m = _VERSION.search(name)
+        if m and fs.exists(spark, f"{store}/{name}/_COMMITTED"):
             found.append(int(m.group(1)))
     return sorted(found)
 

@@ -36,3 +36,10 @@ def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
 
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly in folder ``path``; empty if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
