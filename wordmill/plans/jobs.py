@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import counts
-from wordmill.session import checkpoint_root
+from wordmill.session import build_session, checkpoint_root
 from wordmill.sources import fs
 from wordmill.sources.text_files import read_text_lines, stream_text_lines
 from wordmill.sources.tsv import write_counts_partitioned, write_counts_tsv
@@ -190,8 +190,6 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if len(args.paths) < 2:
         parser.error("need at least one input and an output")
-    from wordmill.session import build_session
-
     spark = build_session(args.master, app_name=f"wordmill-{args.job}")
     return run_job(spark, args.job, args.paths[:-1], args.paths[-1])
 
