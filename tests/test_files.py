@@ -162,3 +162,16 @@ def test_report_command_line(spark, data_dir, tmp_path):
     got = {tuple(r) for r in spark.read.parquet(out).collect()}
     assert {b for b, _ in got} <= {"short", "medium", "long", "extra-long"}
     assert report.main(["count_by_length", tables, out]) == 1
+
+
+def test_job_command_line(spark, tmp_path):
+    for name, text in [("s1", "one two\n"), ("s2", "three\n")]:
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "f.txt").write_text(text)
+    out = str(tmp_path / "out")
+    assert jobs.main(["length_histogram_per_folder", str(tmp_path / "in" / "s1"), str(tmp_path / "in" / "s2"), out]) == 0
+    assert sorted(os.listdir(out)) == ["s1", "s2"]
+    words = str(tmp_path / "words")
+    assert jobs.main(["resumable_word_frequency", f"{tmp_path}/in/*", words]) == 0
+    assert {tuple(r) for r in read_counts_tsv(spark, words, "word").collect()} == {("one", 1), ("two", 1), ("three", 1)}
+    assert jobs.main(["word_frequency", str(tmp_path / "in" / "s1"), words]) == 1

@@ -8,9 +8,13 @@ command line a job exits 0 on success and 1 on failure::
 
     python -m wordmill.plans.jobs length_histogram <input folder>... <output folder>
     python -m wordmill.plans.jobs word_frequency  in/seg-a in/seg-b out/words
+    python -m wordmill.plans.jobs length_histogram_per_folder in/seg-a in/seg-b out/by-folder
+    python -m wordmill.plans.jobs resumable_word_frequency 'in/*' out/words
 
 Jobs: ``length_histogram``, ``initial_letter``, ``word_frequency``,
-``length_histogram_partitioned``.
+``length_histogram_partitioned``, ``length_histogram_per_folder`` (one
+output folder per input folder) and ``resumable_word_frequency`` (restart it
+with the same arguments after any stop).
 """
 
 from __future__ import annotations
@@ -182,15 +186,40 @@ def resumable_word_frequency_job(
         raise OSError(f"could not publish {staging} as {output}")
 
 
+def _per_folder(spark: SparkSession, inputs: list[str], output: str) -> None:
+    length_histogram_per_folder(spark, inputs, output)
+
+
+def _resumable(spark: SparkSession, inputs: list[str], output: str) -> None:
+    if len(inputs) != 1:
+        raise ValueError("the resumable job takes one input path or glob, such as '<root>/*'")
+    resumable_word_frequency_job(spark, inputs[0], output)
+
+
+# Jobs with their own output layout: one output folder per input folder under
+# the output root, and the restartable word count.
+MORE_JOBS = {
+    "length_histogram_per_folder": _per_folder,
+    "resumable_word_frequency": _resumable,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a word-counting job over folders of text files.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted({**JOBS, **MORE_JOBS}))
     parser.add_argument("paths", nargs="+", help="input folders or files, then the output folder")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if len(args.paths) < 2:
         parser.error("need at least one input and an output")
     spark = build_session(args.master, app_name=f"wordmill-{args.job}")
+    if args.job in MORE_JOBS:
+        try:
+            MORE_JOBS[args.job](spark, args.paths[:-1], args.paths[-1])
+            return 0
+        except Exception:
+            log.exception("job %s failed", args.job)
+            return 1
     return run_job(spark, args.job, args.paths[:-1], args.paths[-1])
 
 
