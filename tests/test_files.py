@@ -109,6 +109,9 @@ def test_per_folder_outputs(spark, tmp_path):
     got = {name: {tuple(r) for r in read_counts_tsv(spark, str(tmp_path / "out" / name), "bucket").collect()}
            for name in ("s1", "s2")}
     assert got == {"s1": {("short", 2), ("medium", 1)}, "s2": {("long", 1)}}
+    (part,) = _files(str(tmp_path / "out" / "s1"))
+    assert open(os.path.join(str(tmp_path / "out" / "s1"), part)).read() == "medium\t1\nshort\t2\n"
+    assert not [n for n in os.listdir(tmp_path / "out") if n.startswith("_")]
     with pytest.raises(FileExistsError):
         jobs.length_histogram_per_folder(spark, [str(tmp_path / "in" / "s1")], str(tmp_path / "out"))
 

@@ -25,13 +25,12 @@ import os
 import sys
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import counts
-from wordmill.session import build_session, checkpoint_root
+from wordmill.session import build_session
 from wordmill.sources import fs
 from wordmill.sources.text_files import read_text_lines, stream_text_lines
 from wordmill.sources.tsv import write_counts_partitioned, write_counts_tsv
@@ -90,34 +89,47 @@ def run_job(spark: SparkSession, job: str, inputs: list[str], output: str) -> in
         return 1
 
 
-def length_histogram_per_folder(
-    spark: SparkSession, folders: list[str], output_root: str, parallel_writes: int = 8
-) -> dict[str, str]:
+def length_histogram_per_folder(spark: SparkSession, folders: list[str], output_root: str) -> dict[str, str]:
     """The length histogram of each input folder, each into its own output folder.
 
     Returns {input folder: output folder}; an output is
-    ``<output_root>/<folder name>`` with its own ``_SUCCESS``. All folders
-    are read and counted in a single scan, grouped by folder. The result
-    (at most four rows per folder) is checkpointed, so the small per-folder
-    writes, run a few at a time, do not scan the text again. If any output
-    folder exists, nothing is written.
+    ``<output_root>/<folder name>``, holding one file sorted by bucket and
+    its own ``_SUCCESS``. All folders are read, counted and written by one
+    Spark job, partitioned by folder number, into a hidden staging folder
+    under ``output_root``. Each partition folder is then renamed into place
+    and marked complete; these are file-system metadata operations, so no
+    row passes through the driver and the job count does not grow with
+    the number of folders. If any output folder exists, nothing is written.
     """
-    names = {f: os.path.basename(f.rstrip("/")) for f in folders}
-    outputs = {f: f"{output_root.rstrip('/')}/{name}" for f, name in names.items()}
+    names = [os.path.basename(f.rstrip("/")) for f in folders]
+    if len(set(names)) != len(names):
+        raise ValueError("input folders must have distinct names")
+    outputs = {f: f"{output_root.rstrip('/')}/{name}" for f, name in zip(folders, names)}
     taken = [o for o in outputs.values() if fs.exists(spark, o)]
     if taken:
         raise FileExistsError(f"output folders already exist: {taken[:5]}")
+    number = spark.createDataFrame(list(enumerate(names)), "folder_no int, folder string")
     lines = read_text_lines(spark, folders, with_path=True).withColumn(
         "folder", F.regexp_extract("path", r"^([^/]+)/", 1)
     )
-    checkpoint_root(spark)
-    per_folder = counts.count_by_length(lines.select("folder", "text"), by=("folder",)).checkpoint(eager=True)
-
-    def write(folder: str) -> None:
-        write_counts_tsv(per_folder.where(F.col("folder") == names[folder]), "bucket", outputs[folder], 1)
-
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        list(pool.map(write, folders))
+    per_folder = counts.count_by_length(lines.select("folder", "text"), by=("folder",))
+    staging = f"{output_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    (
+        per_folder.join(F.broadcast(number), "folder")  # one row per input folder
+        .repartition("folder_no")
+        .sortWithinPartitions("folder_no", "bucket")
+        .select("folder_no", F.concat_ws("\t", "bucket", F.col("cnt").cast("string")).alias("value"))
+        .write.partitionBy("folder_no")
+        .text(staging)
+    )
+    for no, folder in enumerate(folders):
+        written = f"{staging}/folder_no={no}"
+        if fs.exists(spark, written):
+            fs.rename(spark, written, outputs[folder])
+        else:
+            fs.mkdirs(spark, outputs[folder])
+        fs.touch(spark, f"{outputs[folder]}/_SUCCESS")
+    fs.remove_own(spark, staging)
     return outputs
 
 

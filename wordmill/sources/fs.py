@@ -31,6 +31,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (a marker) at ``path``."""
     fs, hpath = _fs_and_path(spark, path)
@@ -43,3 +48,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder the caller created earlier in the same run (a staging area)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
