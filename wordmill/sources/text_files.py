@@ -19,6 +19,17 @@ def _as_list(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def relative_path():
+    """``<folder>/<file name>`` of the row's file, as the file system names it.
+
+    Spark gives the file's location as a URI, with characters such as spaces
+    and ``%`` percent-encoded; ``+`` is kept as it is, so it is protected
+    before decoding.
+    """
+    uri_tail = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    return F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B")))
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str], with_path: bool = False) -> DataFrame:
     """One row per line of every file in ``paths`` (files, folders or globs): ``text``.
 
@@ -32,7 +43,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], with_path: bool
     lines = spark.read.text(_as_list(paths))
     cols = [F.col("value").alias("text")]
     if with_path:
-        cols.append(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("path"))
+        cols.append(relative_path().alias("path"))
     return spread(lines.select(*cols))
 
 
@@ -49,7 +60,4 @@ def stream_text_lines(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(paths)
-    return lines.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("path"),
-        F.col("value").alias("text"),
-    )
+    return lines.select(relative_path().alias("path"), F.col("value").alias("text"))
