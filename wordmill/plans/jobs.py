@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from wordmill.operators import counts
 from wordmill.session import build_session
 from wordmill.sources import fs
+from wordmill.sources.tables import spread
 from wordmill.sources.text_files import read_text_lines, stream_text_lines
 from wordmill.sources.tsv import write_counts_partitioned, write_counts_tsv
 
@@ -171,7 +172,8 @@ def resumable_word_frequency_job(
     steps_dir = f"{progress}/steps"
 
     def count_step(batch: DataFrame, step: int) -> None:
-        counts.word_count(batch.select("text")).write.mode("overwrite").parquet(f"{steps_dir}/step={step}")
+        words = counts.word_count(spread(batch.select("text")))
+        words.write.mode("overwrite").parquet(f"{steps_dir}/step={step}")
         if on_step is not None:
             on_step(step)
 
