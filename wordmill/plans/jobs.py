@@ -39,15 +39,6 @@ from wordmill.sources.tsv import write_counts_partitioned, write_counts_tsv
 log = logging.getLogger(__name__)
 
 
-def _word_files(spark: SparkSession) -> int:
-    """Output files of the word-frequency job: one per shuffle partition.
-
-    The vocabulary grows with the corpus, so its final aggregation and write
-    stay spread over as many tasks as any other shuffle.
-    """
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def length_histogram_job(spark: SparkSession, inputs: list[str], output: str) -> None:
     """Word occurrences per length bucket, as one sorted file."""
     histogram = counts.count_by_length(read_text_lines(spark, inputs))
@@ -61,9 +52,13 @@ def initial_letter_job(spark: SparkSession, inputs: list[str], output: str) -> N
 
 
 def word_frequency_job(spark: SparkSession, inputs: list[str], output: str, num_files: int | None = None) -> None:
-    """Exact count of every distinct word; each word in exactly one sorted file."""
+    """Exact count of every distinct word; each word in exactly one sorted file.
+
+    By default each partition of the word-count aggregation is one file, so
+    the file count follows the vocabulary's size; ``num_files`` fixes it.
+    """
     freq = counts.word_count(read_text_lines(spark, inputs))
-    write_counts_tsv(freq, "word", output, num_files=num_files or _word_files(spark))
+    write_counts_tsv(freq, "word", output, num_files=num_files)
 
 
 def partitioned_length_histogram_job(spark: SparkSession, inputs: list[str], output: str) -> None:
@@ -195,7 +190,7 @@ def resumable_word_frequency_job(
     else:
         merged = spark.createDataFrame([], "word string, cnt long")
     staging = f"{progress}/publish-{uuid.uuid4().hex}"
-    write_counts_tsv(merged, "word", staging, num_files=num_files or _word_files(spark))
+    write_counts_tsv(merged, "word", staging, num_files=num_files)
     if not fs.rename(spark, staging, output):
         raise OSError(f"could not publish {staging} as {output}")
 
