@@ -34,8 +34,9 @@ def test_undecodable_bytes(spark, tmp_path):
     (tmp_path / "bad.txt").write_bytes(b"ab\xffcd ok\n")
     from wordmill.operators import words
 
-    got = sorted(r.word for r in words.tokenize_words(read_text_lines(spark, str(tmp_path))).collect())
-    assert got == ["ab�cd", "ok"]
+    labelled = words.classify_length(words.tokenize_words(read_text_lines(spark, str(tmp_path))))
+    got = sorted((r.word, r.word_length) for r in labelled.collect())
+    assert got == [("ab\ufffdcd", 5), ("ok", 2)]
 
 
 def _files(path):
