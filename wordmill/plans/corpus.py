@@ -257,26 +257,29 @@ def length_histogram_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and cumulative distinct words after each file, in landing order.
 
-    Each word is credited to the first file, in (landed_at, file_id) order,
-    that holds it; a file's new words are the words credited to it, and the
-    cumulative vocabulary is the running total of new words.
+    Files are numbered in (landed_at, file_id) order first, with a
+    distributed running count over the file listing. Each word is then
+    credited to the lowest-numbered file holding it: a ``min`` over a
+    number, which aggregates by hashing with a map-side partial step, where
+    a minimum over (landed_at, file_id) pairs would need two sorts of every
+    (file, word) pair. A file's new words are the words credited to it; the
+    cumulative vocabulary is their running total.
     """
-    listing = read_table(spark, tables_dir, FILES, "file_id", "landed_at")
-    first_file = (
+    listing = read_table(spark, tables_dir, FILES, "file_id", "landed_at").withColumn("_one", F.lit(1))
+    ordered = ranking.running_totals(listing, ["landed_at", "file_id"], "_one", "seq").select("file_id", "seq")
+    new_per_file = (
         file_word_counts(spark, tables_dir)
         .select("file_id", "word")
-        .join(listing, "file_id")
+        .join(ordered, "file_id")
         .groupBy("word")
-        .agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-        .groupBy(F.col("first.file_id").alias("file_id"))
+        .agg(F.min("seq").alias("seq"))
+        .groupBy("seq")
         .agg(F.count(F.lit(1)).alias("new_words"))
     )
-    per_file = listing.join(first_file, "file_id", "left").select(
-        "file_id", "landed_at", F.coalesce("new_words", F.lit(0)).cast("long").alias("new_words")
-    )
-    grown = ranking.running_totals(
-        per_file, ["landed_at", "file_id"], "new_words", "distinct_words", position="seq"
+    per_file = ordered.join(new_per_file, "seq", "left").select(
+        "file_id", "seq", F.coalesce("new_words", F.lit(0)).cast("long").alias("new_words")
     )
+    grown = ranking.running_totals(per_file, ["seq"], "new_words", "distinct_words")
     return grown.select("file_id", "seq", "new_words", "distinct_words")
 
 
