@@ -41,3 +41,27 @@ def test_every_shuffle_follows_a_partial_aggregate(spark, data_dir):
     assert exchanges
     for i in exchanges:
         assert "HashAggregate" in lines[i + 1]
+
+
+# Sketch aggregates are object-based by design, and the heavy-hitter summary
+# runs in Arrow batches; every other report must avoid these plan nodes.
+ALLOWED = {
+    "approx_distinct_words": {"ObjectHashAggregate"},
+    "approx_distinct_words_per_segment": {"ObjectHashAggregate"},
+    "approx_word_length_quantiles": {"ObjectHashAggregate"},
+    "approx_heavy_hitters": {"MapInArrow"},
+}
+SLOW_NODES = (
+    "SortAggregate", "ObjectHashAggregate", "BatchEvalPython", "ArrowEvalPython", "MapInArrow",
+    "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin",
+)
+
+
+def test_reports_avoid_slow_plan_nodes(spark, data_dir):
+    from wordmill.plans import report
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for name, query in report.REPORTS.items():
+        plan = _plan(query(spark, folder))
+        found = {node for node in SLOW_NODES if node in plan}
+        assert found <= ALLOWED.get(name, set()), (name, found)
