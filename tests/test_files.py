@@ -179,3 +179,16 @@ def test_job_command_line(spark, tmp_path):
     assert jobs.main(["resumable_word_frequency", f"{tmp_path}/in/*", words]) == 0
     assert {tuple(r) for r in read_counts_tsv(spark, words, "word").collect()} == {("one", 1), ("two", 1), ("three", 1)}
     assert jobs.main(["word_frequency", str(tmp_path / "in" / "s1"), words]) == 1
+
+
+def test_initial_letter_per_folder(spark, tmp_path):
+    for name, text in [("s1", "apple bee élan\n"), ("s2", "yak\n")]:
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "f.txt").write_text(text)
+    out = str(tmp_path / "out")
+    assert jobs.main(["initial_letter_per_folder", str(tmp_path / "in" / "s1"), str(tmp_path / "in" / "s2"), out]) == 0
+    (part,) = _files(os.path.join(out, "s1"))
+    assert open(os.path.join(out, "s1", part)).read() == "consonant\t1\nvowel\t1\n"
+    assert {tuple(r) for r in read_counts_tsv(spark, os.path.join(out, "s2"), "initial_class").collect()} == {
+        ("consonant", 1)
+    }

@@ -40,16 +40,17 @@ def count_by_length(df: DataFrame, col: str = "text", by: tuple[str, ...] = ())
     )
 
 
-def count_by_initial(df: DataFrame, col: str = "text") -> DataFrame:
+def count_by_initial(df: DataFrame, col: str = "text", by: tuple[str, ...] = ()) -> DataFrame:
     """Vowel- and consonant-initial word occurrences: ``initial_class, cnt``.
 
     Words whose first character is in neither alphabet are not counted.
+    With ``by``, counts per value of those columns as well.
     """
     return (
-        _words(df, col)
-        .select(initial_class("word").alias("initial_class"))
+        _words(df, col, by)
+        .select(*by, initial_class("word").alias("initial_class"))
         .where(F.col("initial_class").isNotNull())
-        .groupBy("initial_class")
+        .groupBy(*by, "initial_class")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 

@@ -12,8 +12,8 @@ command line a job exits 0 on success and 1 on failure::
     python -m wordmill.plans.jobs resumable_word_frequency 'in/*' out/words
 
 Jobs: ``length_histogram``, ``initial_letter``, ``word_frequency``,
-``length_histogram_partitioned``, ``length_histogram_per_folder`` (one
-output folder per input folder) and ``resumable_word_frequency`` (restart it
+``length_histogram_partitioned``, ``length_histogram_per_folder`` and
+``initial_letter_per_folder`` (one output folder per input folder) and ``resumable_word_frequency`` (restart it
 with the same arguments after any stop).
 """
 
@@ -85,11 +85,24 @@ def run_job(spark: SparkSession, job: str, inputs: list[str], output: str) -> in
         return 1
 
 
+# Per-folder counts: each folder's result is a handful of rows, so one file
+# per folder is written by one task whatever the folder's size.
+PER_FOLDER_COUNTS = {
+    "length_histogram": (counts.count_by_length, "bucket"),
+    "initial_letter": (counts.count_by_initial, "initial_class"),
+}
+
+
 def length_histogram_per_folder(spark: SparkSession, folders: list[str], output_root: str) -> dict[str, str]:
-    """The length histogram of each input folder, each into its own output folder.
+    """The length histogram of each input folder, each into its own output folder."""
+    return counts_per_folder(spark, folders, output_root, "length_histogram")
+
+
+def counts_per_folder(spark: SparkSession, folders: list[str], output_root: str, job: str) -> dict[str, str]:
+    """Run a small-result count (``length_histogram`` or ``initial_letter``) once per input folder.
 
     Returns {input folder: output folder}; an output is
-    ``<output_root>/<folder name>``, holding one file sorted by bucket and
+    ``<output_root>/<folder name>``, holding one file sorted by key and
     its own ``_SUCCESS``. All folders are read, counted and written by one
     Spark job, partitioned by folder number, into a hidden staging folder
     under ``output_root``. Each partition folder is then renamed into place
@@ -108,13 +121,14 @@ def length_histogram_per_folder(spark: SparkSession, folders: list[str], output_
     lines = read_text_lines(spark, folders, with_path=True).withColumn(
         "folder", F.regexp_extract("path", r"^([^/]+)/", 1)
     )
-    per_folder = counts.count_by_length(lines.select("folder", "text"), by=("folder",))
+    count, key = PER_FOLDER_COUNTS[job]
+    per_folder = count(lines.select("folder", "text"), by=("folder",))
     staging = f"{output_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
         per_folder.join(F.broadcast(number), "folder")  # one row per input folder
         .repartition("folder_no")
-        .sortWithinPartitions("folder_no", "bucket")
-        .select("folder_no", F.concat_ws("\t", "bucket", F.col("cnt").cast("string")).alias("value"))
+        .sortWithinPartitions("folder_no", key)
+        .select("folder_no", F.concat_ws("\t", key, F.col("cnt").cast("string")).alias("value"))
         .write.partitionBy("folder_no")
         .text(staging)
     )
@@ -195,8 +209,11 @@ def resumable_word_frequency_job(
         raise OSError(f"could not publish {staging} as {output}")
 
 
-def _per_folder(spark: SparkSession, inputs: list[str], output: str) -> None:
-    length_histogram_per_folder(spark, inputs, output)
+def _per_folder(job: str):
+    def run(spark: SparkSession, inputs: list[str], output: str) -> None:
+        counts_per_folder(spark, inputs, output, job)
+
+    return run
 
 
 def _resumable(spark: SparkSession, inputs: list[str], output: str) -> None:
@@ -208,7 +225,8 @@ def _resumable(spark: SparkSession, inputs: list[str], output: str) -> None:
 # Jobs with their own output layout: one output folder per input folder under
 # the output root, and the restartable word count.
 MORE_JOBS = {
-    "length_histogram_per_folder": _per_folder,
+    "length_histogram_per_folder": _per_folder("length_histogram"),
+    "initial_letter_per_folder": _per_folder("initial_letter"),
     "resumable_word_frequency": _resumable,
 }
 
