@@ -11,10 +11,11 @@ command line a job exits 0 on success and 1 on failure::
     python -m wordmill.plans.jobs length_histogram_per_folder in/seg-a in/seg-b out/by-folder
     python -m wordmill.plans.jobs resumable_word_frequency 'in/*' out/words
 
-Jobs: ``length_histogram``, ``initial_letter``, ``word_frequency``,
-``length_histogram_partitioned``, ``length_histogram_per_folder`` and
-``initial_letter_per_folder`` (one output folder per input folder) and ``resumable_word_frequency`` (restart it
-with the same arguments after any stop).
+Jobs: ``length_histogram``, ``initial_letter``, ``word_frequency`` and
+``length_histogram_partitioned``; ``length_histogram_per_folder`` and
+``initial_letter_per_folder``, which write one output folder per input
+folder; and ``resumable_word_frequency``, which is restarted with the same
+arguments after any stop.
 """
 
 from __future__ import annotations
