@@ -2,6 +2,10 @@
 
 import datetime as dt
 import os
+from collections import Counter
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from wordmill.operators import shards as shard_ops
 from wordmill.plans.totals import merge_runs, read_totals
@@ -71,3 +75,28 @@ def test_store_follows_latest_successful_run_per_output(spark, tmp_path):
     # The failed run's shards are set aside as they are.
     aside = spark.read.parquet(os.path.join(store, "set_aside"))
     assert {(r.run_id, r.word, r.cnt) for r in aside.collect()} == {(3, "the", 100)}
+
+
+shard_rows = st.lists(
+    st.tuples(
+        st.integers(1, 3), st.integers(0, 3), st.sampled_from(["a", "b", "the", "é", "\U0001F600"]),
+        st.integers(1, 2**40),
+    ),
+    max_size=25,
+    unique_by=lambda r: r[:3],
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=shard_rows, repeats=st.lists(st.integers(0, 24), max_size=6))
+def test_shard_merges_match_brute_force(spark, rows, repeats):
+    delivered = rows + [rows[i] for i in repeats if i < len(rows)]  # some outputs delivered again
+    df = spark.createDataFrame(delivered, "run_id long, shard int, word string, cnt long")
+    per_run, total = Counter(), Counter()
+    for run_id, _, word, cnt in rows:
+        per_run[(run_id, word)] += cnt
+        total[word] += cnt
+    got_runs = {(r.run_id, r.word): r.cnt for r in shard_ops.run_word_totals(df).collect()}
+    got_total = {r.word: r.cnt for r in shard_ops.merge_shard_counts(df).collect()}
+    assert got_runs == dict(per_run)
+    assert got_total == dict(total)
