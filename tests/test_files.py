@@ -192,3 +192,16 @@ def test_initial_letter_per_folder(spark, tmp_path):
     assert {tuple(r) for r in read_counts_tsv(spark, os.path.join(out, "s2"), "initial_class").collect()} == {
         ("consonant", 1)
     }
+
+
+def test_report_formats(spark, data_dir, tmp_path):
+    from wordmill.plans import report
+
+    tables = os.path.join(data_dir, "sf0.001")
+    csv_out, json_out = str(tmp_path / "csv"), str(tmp_path / "json")
+    assert report.main(["vocabulary_summary", tables, csv_out, "--format", "csv"]) == 0
+    assert report.main(["vocabulary_summary", tables, json_out, "--format", "json"]) == 0
+    (csv_row,) = spark.read.option("header", "true").csv(csv_out).collect()
+    (json_row,) = spark.read.json(json_out).collect()
+    assert int(csv_row.words) == json_row.words > 0
+    assert int(csv_row.distinct_words) == json_row.distinct_words > 0
