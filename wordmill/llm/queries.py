@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontaminate, language, mixing, secrets, simhash
+from wordmill.llm import decontaminate, embeddings, html_text, language, mixing, secrets, simhash, warc
+from wordmill.session import new_scratch_dir
 from wordmill.sources.tables import read_table
 
 
@@ -59,3 +60,22 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    found = pages.select("page_id", "url", html_text.main_text_column(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, then list the archives' records."""
+    path = new_scratch_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages", "page_id", "url", "html"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
