@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontaminate, embeddings, html_text, language, mixing, secrets, simhash, warc
+from wordmill.llm import decontaminate, embeddings, html_text, language, language_model, mixing, repeats, secrets, simhash, warc
 from wordmill.session import new_scratch_dir
 from wordmill.sources.tables import read_table
 
@@ -79,3 +79,17 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_scratch_dir(spark, "archives")
     warc.write_archives(read_table(spark, tables_dir, "pages", "page_id", "url", "html"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that lie in passages occurring more than once, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = lambda: F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    found = language_model.score(docs, ~held_out())
+    return found.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
