@@ -103,32 +103,34 @@ def compare(a1, a2, b1, b2):
     return first & (a2 == b2), first & (a2 != b2)
 
 
-def repeated(suffixes: DataFrame, purpose: str) -> DataFrame:
+def repeated(suffixes: DataFrame, purpose: str, parts: bool = True) -> DataFrame:
     """Rows ``(key, pos, whole, part)`` of ``suffixes`` (key, pos, t1, t2) that agree with another row.
 
     ``whole``: in both tokens with a neighbour in sorted order; ``part``: in the
-    first alone with a neighbour. Ties are split over buckets by key and
+    first alone with a neighbour, reported if ``parts`` is set. Ties are split over buckets by key and
     position, so a passage that fills a third of the corpus still spreads.
     """
     spark = suffixes.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sort(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
+        held = [b for b in batches if len(b)]
+        if not held:
             return
-        rows = pd.concat(parts, ignore_index=True)
+        rows = pd.concat(held, ignore_index=True)
         t1, t2 = rows["t1"].to_numpy(), rows["t2"].to_numpy()
         order = multikey_order([t1, t2])
         t1, t2 = t1[order], t2[order]
         both, one = compare(t1[1:], t2[1:], t1[:-1], t2[:-1])
         whole = np.append(both, False) | np.insert(both, 0, False)
-        part = np.append(one, False) | np.insert(one, 0, False)
+        part = (np.append(one, False) | np.insert(one, 0, False)) & parts
         edge = np.zeros(len(rows), np.int8)
         edge[0] += 1
         edge[-1] += 2
         kept = np.flatnonzero(whole | part | (edge > 0))
-        out = rows.iloc[order[kept]]
+        out, end = rows.iloc[order[kept]], edge[kept] > 0
+        # Only a bucket's ends are compared again; the others' tokens would double the table.
+        out = out.assign(t1=np.where(end, out["t1"], 0), t2=np.where(end, out["t2"], 0))
         yield out.assign(whole=whole[kept], part=part[kept], edge=edge[kept], bucket=TaskContext.get().partitionId())
 
     dealt = suffixes.repartitionByRange(buckets, "t1", "t2", "key", "pos")
@@ -139,7 +141,7 @@ def repeated(suffixes: DataFrame, purpose: str) -> DataFrame:
     met = []
     for a, b in zip(lasts, firsts[1:], strict=False):
         both, one = compare(a.t1, a.t2, b.t1, b.t2)
-        met += [(r.key, r.pos, bool(both), bool(one)) for r in (a, b) if both or one]
+        met += [(r.key, r.pos, bool(both), bool(one)) for r in (a, b) if both or one and parts]
     names = ["key", "pos", "whole", "part"]
     return found.where("whole or part").select(*names).union(spark.createDataFrame(met, "key long, pos int, whole boolean, part boolean"))
 
@@ -201,7 +203,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anchors = repeated(texts.mapInPandas(anchor_suffixes, "key long, pos int, t1 long, t2 long"), "anchors")
     edges = anchors.where("part").groupBy("key").agg(F.collect_set("pos").alias("at"))
     # Rows equal in id and text yield their strings once each, as they should.
-    strings = repeated(texts.join(edges, "key").mapInPandas(edge_suffixes, "key long, pos int, t1 long, t2 long"), "edges")
+    strings = repeated(texts.join(edges, "key").mapInPandas(edge_suffixes, "key long, pos int, t1 long, t2 long"), "edges", parts=False)
     found = anchors.where("whole").select("key", (F.col("pos").cast("long") * 2).alias("f"))
     found = found.union(strings.where("whole").select("key", F.col("pos").cast("long") * 2 + 1))
     found = found.groupBy("key").agg(F.collect_set("f").alias("_found")).withColumnRenamed("key", "_key")
