@@ -179,6 +179,23 @@ def count_words(batches):
         yield pd.concat([frame, pd.DataFrame({"word": [b""], "hash": [0], "ending": [END], "n": [len(batch)]})])
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """At most ``limit`` of the most frequent words, by descending count.
+
+    They are cut off at a power of 2**(1/16), found from the number of words
+    between the powers, so no task sends more than its share of them.
+    """
+    power = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect()
+    lowest, total = 0, 0
+    for r in sizes:
+        total += r["count"]
+        if total > limit:
+            lowest = r.power + 1
+            break
+    return counts.where(power >= lowest).toPandas().sort_values(["n", "hash"], ascending=[False, True], ignore_index=True)
+
+
 def digest(word: bytes) -> int:
     """Signed 64-bit hash of a word."""
     return xxhash.xxh64_intdigest(word) - 2**63
@@ -196,7 +213,7 @@ def score(
     the model. Null texts count as empty, which leaves the end; repeated rows count
     each. Without training rows every word is unknown.
 
-    Counts of the ``frequent`` most frequent words go to every task. Other words
+    Counts of up to ``frequent`` of the most frequent words go to every task. Other words
     are sent to the task that holds their count, as hashes, and come back as
     sums per text.
     """
@@ -206,7 +223,7 @@ def score(
     counts = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     by_ending = {r.ending: (r.n, r.v) for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     tokens, distinct = sum(n for n, _ in by_ending.values()), sum(v for _, v in by_ending.values())
-    top = counts.where("ending > 0").orderBy(F.desc("n"), "hash").limit(frequent).toPandas()
+    top = most_frequent(counts.where("ending > 0"), frequent)
 
     # Frequent words get symbols of their own; what is left of each ending is shared by its other words.
     own = min(len(top), SYMBOLS - ENDINGS - 1)
