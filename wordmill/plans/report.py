@@ -4,8 +4,8 @@
     python -m wordmill.plans.report top_words_per_segment /data/tables out/top --format csv
 
 The tables folder holds ``<name>.parquet`` tables (``text_lines``,
-``crawl_files``, ``segments``, ``documents``, ``count_runs``,
-``count_shards``). The result is written as Parquet (default), CSV with a
+``crawl_files``, ``file_languages``, ``segments``, ``documents``,
+``count_runs``, ``count_shards``). The result is written as Parquet (default), CSV with a
 header, or JSON lines into a new folder; an existing folder is an error. The
 process exits 0 on success and 1 on failure.
 """
@@ -16,7 +16,7 @@ import argparse
 import logging
 import sys
 
-from wordmill.plans import corpus, documents, estimates, runs
+from wordmill.plans import comparisons, corpus, documents, estimates, runs
 from wordmill.session import build_session
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,11 @@ REPORTS = {
     "wet_body_word_count": corpus.wet_body_word_count,
     "length_histogram_by_file": corpus.length_histogram_by_file,
     "length_histogram_by_crawl": corpus.length_histogram_by_crawl,
+    "segment_growth": comparisons.segment_growth,
+    "segment_keywords": comparisons.segment_keywords,
+    "word_count_per_lang_file": comparisons.word_count_per_lang_file,
+    "word_pair_frequencies": comparisons.word_pair_frequencies,
+    "stale_count_outputs": runs.stale_count_outputs,
     # Document table.
     "documents_length_histogram": documents.documents_length_histogram,
     "documents_word_count": documents.documents_word_count,

@@ -50,3 +50,23 @@ def upsert_word_totals(spark: SparkSession, tables_dir: str, steps: int = 3) ->
         merge_runs(spark, store, staged.where(F.col("step") == n).drop("step"), shard_rows)
     merge_runs(spark, store, staged.where(F.col("step") == steps - 1).drop("step"), shard_rows)
     return read_totals(spark, store)
+
+
+def stale_count_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files behind each stored count, and how many of them landed after its latest successful run.
+
+    A run reads the files directly in its input folder, leaving out hidden ones.
+    """
+    runs = read_table(spark, tables_dir, "count_runs", "run_id", "job", "input_path", "output_path", "submitted_at", "status")
+    latest = (
+        runs.where("status = 'SUCCEEDED'")
+        .groupBy("output_path")
+        .agg(F.max(F.struct("submitted_at", "run_id", "job", "input_path")).alias("r"))
+        .select("output_path", "r.*")
+    )
+    folder, name = F.regexp_extract("path", r"(?s)^(.*/)", 1), F.regexp_extract("path", r"([^/]*)$", 1)
+    files = read_table(spark, tables_dir, "crawl_files", "path", "landed_at").where(~name.startswith("_") & ~name.startswith("."))
+    read = latest.join(files.select(folder.alias("input_path"), "landed_at"), "input_path", "left")
+    return read.groupBy("output_path", "job", "run_id").agg(
+        F.count("landed_at").alias("files"), F.count(F.when(F.col("landed_at") > F.col("submitted_at"), 1)).alias("missed_files")
+    )

@@ -22,3 +22,9 @@ UPSERT_WORD_TOTALS_SQL = (
     "s AS (SELECT DISTINCT run_id, shard, word, cnt FROM count_shards WHERE run_id IN (SELECT run_id FROM latest)) "
     "SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM s GROUP BY 1 HAVING sum(cnt) > 0"
 )
+
+STALE_COUNT_OUTPUTS_SQL = r"""WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY output_path ORDER BY submitted_at DESC, run_id DESC) AS r FROM count_runs WHERE status = 'SUCCEEDED')
+SELECT output_path, job, run_id, count(path) AS files, count(path) FILTER (landed_at > submitted_at) AS missed_files
+FROM latest LEFT JOIN crawl_files ON starts_with(path, input_path) AND regexp_full_match(substr(path, length(input_path) + 1), '[^/_.][^/]*')
+WHERE r = 1 GROUP BY ALL"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on. UTC makes hourly windows whole UTC hours;
 # AQE coalesces small shuffle partitions, splits skewed join partitions and
@@ -37,9 +38,9 @@ def build_session(master: str | None = None, app_name: str = "wordmill", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the SQL warehouse is set as
-    the checkpoint folder, so lineage cuts and job scratch land in storage
-    the whole cluster sees, never in an executor-local temporary folder.
+    When the session names none, a local session uses a folder under the SQL
+    warehouse. On a cluster that folder could be the driver's own disk, which
+    executors don't see, so there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         root = None
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(root)
@@ -62,3 +65,14 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back.
+
+    Cuts the lineage, so a lost executor costs a re-read instead of a
+    recomputation, and everything derived from the result sees the same rows.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
