@@ -1,39 +1 @@
 """Column-level building blocks: cleaning, splitting and classifying words."""
-
-from wordmill.functions.text import (
-    BUCKETS,
-    CONSONANT,
-    CONSONANTS,
-    EXTRA_LONG,
-    LONG,
-    MEDIUM,
-    SHORT,
-    VOWEL,
-    VOWELS,
-    clean_text,
-    first_char,
-    initial_class,
-    length_bucket,
-    partition_of_bucket,
-    utf16_length,
-    words_of,
-)
-
-__all__ = [
-    "BUCKETS",
-    "CONSONANT",
-    "CONSONANTS",
-    "EXTRA_LONG",
-    "LONG",
-    "MEDIUM",
-    "SHORT",
-    "VOWEL",
-    "VOWELS",
-    "clean_text",
-    "first_char",
-    "initial_class",
-    "length_bucket",
-    "partition_of_bucket",
-    "utf16_length",
-    "words_of",
-]

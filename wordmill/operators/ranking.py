@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordmill.session import stored
+
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows by ``order``, with ``rank`` 1..k and no gaps.
@@ -51,10 +53,14 @@ def running_totals(
     turned into an offset and broadcast back. No task ever holds more than
     its slice, unlike a window without a partition clause, which would put
     every row in one task. ``order`` must identify each row.
+
+    The rows are stored with their slice number: planned twice, a range
+    partitioning draws its bounds twice, and sums and offsets would then
+    belong to different slices.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()), "ranged")
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local_sum", F.sum(value).over(within)).withColumn(
         "_local_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(*order))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import utf16_length, words_of
+from wordmill.session import stored
 
 # log2 of the number of HLL registers: 2**14 registers give a relative
 # standard error of about 0.8%.
@@ -103,9 +104,10 @@ def heavy_hitters(words: DataFrame, share: float = 0.005, capacity: int = 4000)
     bound finds every word with a true share of at least ``share``; with the
     default capacity the bound is 0.025% of N, so no word under half of
     ``share`` can be reported. Memory per task is bounded by ``capacity``
-    plus one batch.
+    plus one batch. The summaries are stored, as both the total and the
+    estimates come from them.
     """
-    summaries = words.select("word").mapInArrow(_misra_gries(capacity), "word string, cnt long")
+    summaries = stored(words.select("word").mapInArrow(_misra_gries(capacity), "word string, cnt long"), "summaries")
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     n = merged.where(F.col("word").isNull()).select(F.sum("cnt")).scalar()
     threshold = n * F.lit(share) - n / F.lit(capacity + 1)

@@ -126,7 +126,7 @@ def counts_per_folder(spark: SparkSession, folders: list[str], output_root: str,
     per_folder = count(lines.select("folder", "text"), by=("folder",))
     staging = f"{output_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (
-        per_folder.join(F.broadcast(number), "folder")  # one row per input folder
+        per_folder.join(number, "folder")
         .repartition("folder_no")
         .sortWithinPartitions("folder_no", key)
         .select("folder_no", F.concat_ws("\t", key, F.col("cnt").cast("string")).alias("value"))
@@ -136,7 +136,8 @@ def counts_per_folder(spark: SparkSession, folders: list[str], output_root: str,
     for no, folder in enumerate(folders):
         written = f"{staging}/folder_no={no}"
         if fs.exists(spark, written):
-            fs.rename(spark, written, outputs[folder])
+            if not fs.rename(spark, written, outputs[folder]):
+                raise OSError(f"could not move {written} to {outputs[folder]}; its counts are still there")
         else:
             fs.mkdirs(spark, outputs[folder])
         fs.touch(spark, f"{outputs[folder]}/_SUCCESS")
@@ -155,7 +156,7 @@ def resumable_word_frequency_job(
     spark: SparkSession,
     inputs: str,
     output: str,
-    files_per_step: int = 16,
+    files_per_step: int | None = None,
     num_files: int | None = None,
     on_step: Callable[[int], None] | None = None,
 ) -> None:
@@ -165,7 +166,8 @@ def resumable_word_frequency_job(
     Progress lives beside the output, in ``<output>._progress``:
 
     * a streaming file source, run until the input is exhausted, hands the
-      files over in steps of ``files_per_step``; its checkpoint records which
+      files over in steps of ``files_per_step`` (by default four for each core
+      of the cluster); its checkpoint records which
       files each finished step covered, so a restart resumes after the last
       finished step and no file is counted twice;
     * each step's word counts are written under its step number, replacing
@@ -174,11 +176,18 @@ def resumable_word_frequency_job(
       to a staging folder, which is renamed to ``output`` in one move. A
       stop before the rename leaves no output at all.
 
+    An output folder that this job did not publish is an error.
+
     ``on_step`` is called with each finished step's number.
     """
-    if fs.exists(spark, f"{output.rstrip('/')}/_SUCCESS"):
-        return
     progress = output.rstrip("/") + "._progress"
+    publishing = f"{progress}/publishing"
+    if fs.exists(spark, output):
+        # The mark is set just before the one move that creates the output.
+        if fs.exists(spark, publishing):
+            return
+        raise FileExistsError(f"{output} already exists")
+    files_per_step = files_per_step or 4 * spark.sparkContext.defaultParallelism
     steps_dir = f"{progress}/steps"
 
     def count_step(batch: DataFrame, step: int) -> None:
@@ -206,6 +215,9 @@ def resumable_word_frequency_job(
         merged = spark.createDataFrame([], "word string, cnt long")
     staging = f"{progress}/publish-{uuid.uuid4().hex}"
     write_counts_tsv(merged, "word", staging, num_files=num_files)
+    if fs.exists(spark, output):
+        raise FileExistsError(f"{output} appeared while its words were counted")
+    fs.touch(spark, publishing)
     if not fs.rename(spark, staging, output):
         raise OSError(f"could not publish {staging} as {output}")
 
@@ -217,10 +229,10 @@ def _per_folder(job: str):
     return run
 
 
-def _resumable(spark: SparkSession, inputs: list[str], output: str) -> None:
+def _resumable(spark: SparkSession, inputs: list[str], output: str, files_per_step: int | None = None) -> None:
     if len(inputs) != 1:
         raise ValueError("the resumable job takes one input path or glob, such as '<root>/*'")
-    resumable_word_frequency_job(spark, inputs[0], output)
+    resumable_word_frequency_job(spark, inputs[0], output, files_per_step)
 
 
 # Jobs with their own output layout: one output folder per input folder under
@@ -236,6 +248,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a word-counting job over folders of text files.")
     parser.add_argument("job", choices=sorted({**JOBS, **MORE_JOBS}))
     parser.add_argument("paths", nargs="+", help="input folders or files, then the output folder")
+    parser.add_argument("--files-per-step", type=int, default=None, help="for resumable_word_frequency")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if len(args.paths) < 2:
@@ -243,7 +256,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"wordmill-{args.job}")
     if args.job in MORE_JOBS:
         try:
-            MORE_JOBS[args.job](spark, args.paths[:-1], args.paths[-1])
+            options = {"files_per_step": args.files_per_step} if args.files_per_step else {}
+            MORE_JOBS[args.job](spark, args.paths[:-1], args.paths[-1], **options)
             return 0
         except Exception:
             log.exception("job %s failed", args.job)

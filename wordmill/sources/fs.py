@@ -31,6 +31,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """Number of components of the absolute form of ``path``, which may be a glob."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.makeQualified(hpath).depth())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)

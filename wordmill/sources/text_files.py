@@ -9,11 +9,18 @@ so are subfolders of an input folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.sources import fs
 from wordmill.sources.tables import spread
 
+#: A streaming file source skips files much older than the newest it has seen;
+#: moved files keep their old time, so the limit lies beyond any real age.
+MAX_FILE_AGE = "36500d"
+
 
 def _as_list(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -30,6 +37,16 @@ def relative_path():
     return F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B")))
 
 
+def lies_at_most(depth: int):
+    """True for files with at most ``depth`` path components: those directly in an input folder.
+
+    Subfolders are listed and left out here. Left to itself, Spark would take
+    one named ``key=value`` for a partition and read it instead of the folder.
+    """
+    path = F.regexp_replace("_metadata.file_path", r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+    return F.length(path) - F.length(F.replace(path, F.lit("/"), F.lit(""))) <= depth
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str], with_path: bool = False) -> DataFrame:
     """One row per line of every file in ``paths`` (files, folders or globs): ``text``.
 
@@ -40,11 +57,15 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], with_path: bool
     files is read by a few tasks; the lines are then spread over the
     cluster's cores so that cleaning and counting run in parallel.
     """
-    lines = spark.read.text(_as_list(paths))
     cols = [F.col("value").alias("text")]
     if with_path:
         cols.append(relative_path().alias("path"))
-    return spread(lines.select(*cols))
+    by_depth: dict[int, list[str]] = {}
+    for path in _as_list(paths):
+        by_depth.setdefault(fs.depth(spark, path) + 1, []).append(path)
+    read = lambda group: spark.read.option("recursiveFileLookup", "true").text(group)
+    parts = [read(group).where(lies_at_most(depth)).select(*cols) for depth, group in by_depth.items()]
+    return spread(reduce(DataFrame.union, parts))
 
 
 def stream_text_lines(
@@ -56,8 +77,8 @@ def stream_text_lines(
     later are picked up too. The source's checkpoint records which files were
     read, so a restarted query reads only files it has not seen.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(paths)
+    lines = reader.load(paths).where(lies_at_most(fs.depth(spark, paths) + 1))
     return lines.select(relative_path().alias("path"), F.col("value").alias("text"))

@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--once", action="store_true", help="process what has landed, then exit")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--state-partitions", type=int, default=None)
+    parser.add_argument("--landing-delay", default=None, help="how far behind the newest line a line may arrive, such as '6 hours'")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"wordmill-stream-{args.job}")
@@ -48,6 +49,10 @@ def main(argv: list[str] | None = None) -> int:
         available_now=args.once,
         state_partitions=args.state_partitions,
     )
+    if args.landing_delay:
+        if args.job in ("windowed_word_count", "file_ingest"):
+            parser.error(f"{args.job} has no landing delay")
+        options["landing_delay"] = args.landing_delay
     try:
         if args.job == "late_line_split":
             if not args.quarantine:
@@ -58,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             query = STREAMS[args.job](spark, args.source, args.output, args.checkpoint, **options)
         query.awaitTermination()
+        if dropped := landing.rows_dropped(query):
+            log.warning("%d rows came too far behind the newest and were dropped; use a longer --landing-delay", dropped)
         return 0
     except Exception:
         log.exception("stream %s failed", args.job)
