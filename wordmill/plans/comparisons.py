@@ -22,9 +22,10 @@ def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, corpus.FILES, "file_id", "segment_id", "landed_at").withColumn("_one", F.lit(1))
     segments = read_table(spark, tables_dir, corpus.SEGMENTS, "segment_id", "crawl")
     ordered = ranking.running_totals(listing, ["landed_at", "file_id"], "_one", "seq")
-    placed = ordered.join(segments, "segment_id").select("file_id", "crawl", F.struct("seq", "segment_id").alias("place"))
-    first = corpus.file_word_counts(spark, tables_dir).join(placed, "file_id").groupBy("crawl", "word").agg(F.min("place").alias("place"))
-    new = first.groupBy(F.col("place.segment_id").alias("segment_id")).agg(F.count(F.lit(1)).alias("new_words"))
+    placed = ordered.join(segments, "segment_id").select("file_id", "crawl", "seq")
+    first = corpus.file_word_counts(spark, tables_dir).join(placed, "file_id").groupBy("crawl", "word").agg(F.min("seq").alias("seq"))
+    per_file = first.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+    new = per_file.join(ordered.select("seq", "segment_id"), "seq").groupBy("segment_id").agg(F.sum("n").alias("new_words"))
     return segments.join(new, "segment_id", "left").select("segment_id", "crawl", F.coalesce("new_words", F.lit(0)).alias("new_words"))
 
 

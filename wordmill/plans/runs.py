@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.operators import shards
+from wordmill.operators.ranking import top_k_per_group
 from wordmill.plans.totals import merge_runs, read_totals
 from wordmill.session import new_scratch_dir
 from wordmill.sources.tables import read_table
@@ -58,12 +59,8 @@ def stale_count_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     A run reads the files directly in its input folder, leaving out hidden ones.
     """
     runs = read_table(spark, tables_dir, "count_runs", "run_id", "job", "input_path", "output_path", "submitted_at", "status")
-    latest = (
-        runs.where("status = 'SUCCEEDED'")
-        .groupBy("output_path")
-        .agg(F.max(F.struct("submitted_at", "run_id", "job", "input_path")).alias("r"))
-        .select("output_path", "r.*")
-    )
+    newest = [F.col("submitted_at").desc(), F.col("run_id").desc()]
+    latest = top_k_per_group(runs.where("status = 'SUCCEEDED'"), "output_path", 1, newest)
     folder, name = F.regexp_extract("path", r"(?s)^(.*/)", 1), F.regexp_extract("path", r"([^/]*)$", 1)
     files = read_table(spark, tables_dir, "crawl_files", "path", "landed_at").where(~name.startswith("_") & ~name.startswith("."))
     read = latest.join(files.select(folder.alias("input_path"), "landed_at"), "input_path", "left")

@@ -74,5 +74,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     recomputation, and everything derived from the result sees the same rows.
     """
     path = new_scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
