@@ -1,4 +1,4 @@
-"""Helpers the operators share: stored intermediate tables and connected components."""
+"""Helpers the operators share."""
 
 from __future__ import annotations
 
@@ -7,18 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.session import new_scratch_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    Cuts the lineage, so a lost executor costs a re-read instead of a
-    recomputation, and everything derived from the result sees the same rows.
-    """
-    path = new_scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from wordmill.session import stored
 
 
 def ascii_lower(text):

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.llm.common import ascii_lower, stored
+from wordmill.llm.common import ascii_lower
+from wordmill.session import stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 5

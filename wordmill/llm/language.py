@@ -22,7 +22,7 @@ BUCKETS = 1 << 15
 #: Log-probability a path pays for changing language between two words.
 SWITCH = 12.0
 #: Characters handled at once.
-CHUNK = 4_000_000
+CHUNK = 1_500_000
 #: First code points of script ranges; letters outside all of them count as "other".
 SCRIPTS = {
     "latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)],
