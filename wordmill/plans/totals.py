@@ -32,7 +32,7 @@ _VERSION = re.compile(r"v=(\d+)$")
 _APPLIED_SCHEMA = "output_path string, run_id bigint, submitted_at timestamp"
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
+def committed_versions(spark: SparkSession, store: str) -> list[int]:
     """Committed version numbers of the store, oldest first."""
     found = []
     for name in fs.list_names(spark, store):
@@ -44,14 +44,14 @@ def _versions(spark: SparkSession, store: str) -> list[int]:
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """The live word totals: ``word, cnt``."""
-    versions = _versions(spark, store)
+    versions = committed_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], "word string, cnt bigint")
     return spark.read.parquet(f"{store}/v={versions[-1]}/totals")
 
 
 def _read_applied(spark: SparkSession, store: str) -> DataFrame:
-    versions = _versions(spark, store)
+    versions = committed_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], _APPLIED_SCHEMA)
     return spark.read.parquet(f"{store}/v={versions[-1]}/applied")
@@ -99,7 +99,7 @@ def merge_runs(spark: SparkSession, store: str, runs: DataFrame, shards: DataFra
         .select("word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("cnt"))
         .where(F.col("cnt") > 0)
     )
-    versions = _versions(spark, store)
+    versions = committed_versions(spark, store)
     target = f"{store}/v={(versions[-1] if versions else 0) + 1}"
     totals.write.mode("overwrite").parquet(f"{target}/totals")
     chosen.write.mode("overwrite").parquet(f"{target}/applied")

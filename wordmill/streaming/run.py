@@ -38,11 +38,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("checkpoint", help="checkpoint folder; reuse it to resume")
     parser.add_argument("--quarantine", help="late lines table, for late_line_split")
     parser.add_argument("--once", action="store_true", help="process what has landed, then exit")
+    parser.add_argument("--end-of-input", action="store_true", help="with --once, for windowed_word_count: also write the windows still open")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--state-partitions", type=int, default=None)
     parser.add_argument("--landing-delay", default=None, help="how far behind the newest line a line may arrive, such as '6 hours'")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.end_of_input and not (args.once and args.job == "windowed_word_count"):
+        parser.error("--end-of-input goes with windowed_word_count and --once")
     spark = build_session(args.master, app_name=f"wordmill-stream-{args.job}")
     options = dict(
         max_files_per_trigger=args.max_files_per_trigger,
@@ -63,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             query = STREAMS[args.job](spark, args.source, args.output, args.checkpoint, **options)
         query.awaitTermination()
+        if args.end_of_input:
+            landing.write_open_windows(spark, args.output, args.checkpoint)
         if dropped := landing.rows_dropped(query):
             log.warning("%d rows came too far behind the newest and were dropped; use a longer --landing-delay", dropped)
         return 0
