@@ -174,6 +174,8 @@ def header_flags(
 ) -> DataFrame:
     """Flag the record-header lines of WET files: adds boolean ``in_header``.
 
+    Also adds ``start_at``, the offset of the last start line at or before each line.
+
     A header block runs from a line equal to ``header_start`` through the
     next empty line, inclusive. Lines need ``file_id``, ``byte_offset`` and
     ``text``, with each line once, or, with ``distinct``, rows that are full
@@ -220,6 +222,31 @@ def header_flags(
     last_start = F.greatest("_last_start", "_carry_start")
     last_empty = F.greatest("_last_empty", "_carry_empty")
     in_header = last_start.isNotNull() & (last_empty.isNull() | (last_start > last_empty))
-    return joined.withColumn("in_header", in_header).drop(
+    return joined.withColumn("in_header", in_header).withColumn("start_at", last_start).drop(
         "_range", "_start", "_empty", "_last_start", "_last_empty", "_carry_start", "_carry_empty"
     )
+
+
+def site_word_stats(flagged: DataFrame) -> DataFrame:
+    """``host, pages, words, distinct_words`` of WET records, from lines with ``header_flags``.
+
+    A page's host stands in its header's ``WARC-Target-URI`` and is null without
+    one. A start line inside a header doesn't begin a new page, so start lines are
+    numbered by page first, on one small row for each of them.
+    """
+    uri = F.when(F.col("text").startswith("WARC-Target-URI:"), F.regexp_extract("text", "://([^/]*)", 1))
+    host = F.min(F.when(uri != "", F.struct("byte_offset", F.lower(uri).alias("host"))))["host"]
+    starts = flagged.where("in_header").groupBy("file_id", "start_at").agg(host.alias("host"), F.max(F.col("text") == "").alias("ended"))
+    in_file = Window.partitionBy("file_id").orderBy("start_at")
+    begins = F.coalesce(F.lag("ended").over(in_file), F.lit(True))
+    starts = starts.withColumn("begins", begins).withColumn("page", F.sum(F.col("begins").cast("long")).over(in_file))
+    # The first host of a page holds for all of its start lines.
+    of_page = F.first("host", ignorenulls=True).over(Window.partitionBy("file_id", "page").orderBy("start_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = starts.select("file_id", "start_at", "begins", of_page.alias("host"))
+    body = flagged.where(~F.col("in_header") & F.col("start_at").isNotNull())
+    words = body.select("file_id", "start_at", F.explode(words_of("text")).alias("word")).groupBy("file_id", "start_at", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    words = words.join(starts, ["file_id", "start_at"]).groupBy("host", "word").agg(F.sum("cnt").alias("cnt"))
+    pages = starts.where("begins").groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    both = pages.select("host", "pages", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"))
+    both = both.unionByName(words.withColumn("pages", F.lit(0).cast("long")))
+    return both.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("cnt").alias("words"), F.count("word").alias("distinct_words"))

@@ -285,14 +285,24 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wet_body_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies of WET record bodies, leaving out WARC header lines."""
+    body = _wet_lines(spark, tables_dir).where(~F.col("in_header"))
+    return counts.word_count(body.select("text"))
+
+
+def site_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, words and distinct words of every web site in the WET files."""
+    return files.site_word_stats(_wet_lines(spark, tables_dir))
+
+
+def _wet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line of the WET files once, with its header flag."""
     wet_files = read_table(spark, tables_dir, FILES, "file_id", "path").where(
         F.col("path").endswith(".warc.wet.gz")
     )
     lines = lines_table(spark, tables_dir, "line_id", "file_id", "byte_offset", "text").join(
         wet_files.select("file_id"), "file_id", "left_semi"
     )
-    body = files.header_flags(lines, distinct=True).where(~F.col("in_header"))
-    return counts.word_count(body.select("text"))
+    return files.header_flags(lines, distinct=True)
 
 
 # Count files written and read back.

@@ -219,6 +219,21 @@ WET_BODY_WORD_COUNT_SQL = (
     "SELECT word, count(*) AS cnt FROM bw GROUP BY 1"
 )
 
+_WET_LINES = WET_BODY_WORD_COUNT_SQL[: WET_BODY_WORD_COUNT_SQL.index("body AS")]
+
+# Pages are numbered by the start lines outside an open header.
+SITE_WORD_STATS_SQL = (
+    _WET_LINES
+    + "n AS (SELECT *, lag(ls) OVER (PARTITION BY file_id ORDER BY byte_offset) AS prev FROM m), "
+    "p AS (SELECT *, sum(CASE WHEN text = 'WARC/1.0' AND (prev IS NULL OR le > prev) THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY file_id ORDER BY byte_offset) AS page, NOT coalesce(le > ls, false) AS header FROM n WHERE ls IS NOT NULL), "
+    "h AS (SELECT file_id, page, nullif(lower(min(regexp_extract(text, '://([^/]*)', 1)) "
+    "FILTER (WHERE header AND text LIKE 'WARC-Target-URI:%')), '') AS host FROM p GROUP BY ALL), "
+    f"w AS (SELECT file_id, page, {_WORDS_OF} AS word FROM p WHERE NOT header) "
+    "SELECT host, count(DISTINCT (h.file_id, h.page)) AS pages, count(word) AS words, count(DISTINCT word) AS distinct_words "
+    "FROM h LEFT JOIN w USING (file_id, page) GROUP BY host"
+)
+
 WORD_COUNTS_TSV_ROUNDTRIP_SQL = WORD_COUNT_SQL
 
 LENGTH_COUNTS_PARTITIONED_ROUNDTRIP_SQL = COUNT_BY_LENGTH_PARTITIONED_SQL
