@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import utf16_length
-from wordmill.operators import counts, files, ranking, words
-from wordmill.session import new_scratch_dir
+from wordmill.operators import counts, files, ranking, topics, words
+from wordmill.session import new_scratch_dir, stored
 from wordmill.sources import tsv
 from wordmill.sources.tables import read_table, spread
 
@@ -147,6 +147,11 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.document_frequency(file_word_counts(spark, tables_dir))
 
 
+def crawl_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of the crawl's files: every file's share of each topic, with the topic's main words."""
+    return topics.learn_topics(stored(file_word_counts(spark, tables_dir), "file-words"), "file_id")
+
+
 def word_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every word in every file."""
     return files.word_tfidf(file_word_counts(spark, tables_dir))

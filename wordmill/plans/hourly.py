@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import words_of
-from wordmill.plans.totals import committed_versions
+from wordmill.plans.totals import committed_versions, next_version
 from wordmill.sources import fs
 
 
@@ -27,10 +27,10 @@ def hourly_word_counts(lines: DataFrame) -> DataFrame:
     return captured.select(hour, F.explode(words_of("text")).alias("word")).groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _commit(spark: SparkSession, store: str, version: int, counts: DataFrame, line_ids: DataFrame) -> None:
-    target = f"{store}/v={version}"
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
-    line_ids.write.mode("overwrite").parquet(f"{target}/lines")
+def _commit(spark: SparkSession, store: str, counts: DataFrame, line_ids: DataFrame) -> None:
+    target = f"{store}/v={next_version(spark, store)}"
+    counts.write.parquet(f"{target}/counts")
+    line_ids.write.parquet(f"{target}/lines")
     fs.touch(spark, f"{target}/_COMMITTED")
 
 
@@ -38,7 +38,7 @@ def create_hourly_counts(spark: SparkSession, store: str, counts: DataFrame) ->
     """Start a store from the hourly counts of on-time lines."""
     if committed_versions(spark, store):
         raise FileExistsError(f"{store} already holds hourly counts")
-    _commit(spark, store, 1, counts.withColumn("late_cnt", F.lit(0).cast("long")), spark.createDataFrame([], "line_id bigint"))
+    _commit(spark, store, counts.withColumn("late_cnt", F.lit(0).cast("long")), spark.createDataFrame([], "line_id bigint"))
 
 
 def read_hourly_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -64,5 +64,5 @@ def merge_late_lines(spark: SparkSession, store: str, quarantine: DataFrame) ->
         .join(late, ["window_start", "word"], "full_outer")
         .select("window_start", "word", (F.coalesce("cnt", F.lit(0)) + added).alias("cnt"), (F.coalesce("late_cnt", F.lit(0)) + added).alias("late_cnt"))
     )
-    _commit(spark, store, versions[-1] + 1, counts, fresh.select("line_id").distinct())
+    _commit(spark, store, counts, fresh.select("line_id").distinct())
     return True

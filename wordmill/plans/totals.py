@@ -14,8 +14,9 @@ Shards of runs that did not succeed are copied, as they are, to
 A merge takes the succeeded word-frequency runs on offer, keeps for each
 output path the newest of them and the run already applied (by
 ``submitted_at``, then ``run_id``), and for each path whose run changes
-adds the new run's word totals and subtracts the old run's. Only the
-changed runs' shards are read. Offering a run again changes nothing.
+adds the new run's word totals and subtracts the old run's. The shard table
+is scanned once or twice; only the changed runs' shards are summed. Offering
+a run again changes nothing.
 """
 
 from __future__ import annotations
@@ -42,6 +43,12 @@ def committed_versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(found)
 
 
+def next_version(spark: SparkSession, store: str) -> int:
+    """A version number that no folder has, so that what a merge cut short left behind stays untouched."""
+    taken = [int(m.group(1)) for m in map(_VERSION.search, fs.list_names(spark, store)) if m]
+    return max(taken, default=0) + 1
+
+
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """The live word totals: ``word, cnt``."""
     versions = committed_versions(spark, store)
@@ -99,9 +106,8 @@ def merge_runs(spark: SparkSession, store: str, runs: DataFrame, shards: DataFra
         .select("word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("cnt"))
         .where(F.col("cnt") > 0)
     )
-    versions = committed_versions(spark, store)
-    target = f"{store}/v={(versions[-1] if versions else 0) + 1}"
-    totals.write.mode("overwrite").parquet(f"{target}/totals")
-    chosen.write.mode("overwrite").parquet(f"{target}/applied")
+    target = f"{store}/v={next_version(spark, store)}"
+    totals.write.parquet(f"{target}/totals")
+    chosen.write.parquet(f"{target}/applied")
     fs.touch(spark, f"{target}/_COMMITTED")
     return True
