@@ -67,7 +67,8 @@ def _read_applied(spark: SparkSession, store: str) -> DataFrame:
 def merge_runs(spark: SparkSession, store: str, runs: DataFrame, shards: DataFrame) -> bool:
     """Merge the finished runs in ``runs`` into the store. Returns whether a new version was written."""
     failed = runs.where(F.col("status") != "SUCCEEDED").select("run_id")
-    aside = shards.join(failed, "run_id", "left_semi")
+    # One file per run and task, however many tasks read the shards.
+    aside = shards.join(failed, "run_id", "left_semi").repartition("run_id", "shard")
     aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
         f"{store}/set_aside"
     )
