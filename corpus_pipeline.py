@@ -46,7 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row for each copy of a document that the mixture takes, numbered by ``copy``."""
     mixed = mixing.mix(docs, mixing.count_words(F.col("text"))).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    kept = [c for c in docs.columns if c != "copy"]
+    return mixed.select(*kept, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.reference import SPACE_WORD
+from wordmill.llm.repeats import remove_repeats
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -38,3 +39,16 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_extra_columns_clash_with_nothing(spark, tmp_path):
+    extra = ["_found", "_kept", "_at", "_source", "_words", "c0", "key", "size", "copies", "copy"]
+    texts = ["one two three four", "un deux trois quatre cinq", None, "one two three four"]
+    docs = spark.createDataFrame([(i, t, "xx", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.lit("mine").alias(c) for c in extra])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} <= {0, 1} and rows
+    assert {(r["_found"], r["_kept"], r["_at"], r["c0"], r["key"]) for r in rows} == {("mine",) * 5}
+    assert remove_repeats(docs).where("_found = 'mine' and n_removed = 0").count() == len(texts)

@@ -15,6 +15,20 @@ def ascii_lower(text):
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns named ``c0``, ``c1`` and so on, and the new name of each.
+
+    Whatever extra columns a table has, none can then clash with an operator's own.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def renamed_back(names: dict[str, str], source: str = "") -> list:
+    """Columns of a ``numbered`` table under their first names; ``source`` is a prefix such as ``d.``."""
+    return [F.col(source + n).alias(c) for c, n in names.items()]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph with edges ``(a, b)``, as ``(node, root)`` for every node of an edge.
 

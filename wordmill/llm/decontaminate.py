@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.llm.common import ascii_lower
+from wordmill.llm.common import ascii_lower, numbered, renamed_back
 from wordmill.session import stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -74,7 +74,8 @@ def contamination(
     id are told apart by their text.
     """
     added = ("n_words", "n_hit", "items", "contaminated")
-    docs = docs.drop(*[c for c in added if c in docs.columns])
+    docs, names = numbered(docs.drop(*[c for c in added if c in docs.columns]))
+    id_col, text_col = names[id_col], names[text_col]
     windows = stored(benchmark_windows(benchmark, item_col, item_text_col, window_words), "windows")
     length = F.least("length", F.lit(SHINGLE_WORDS))
     lengths = [r[0] for r in windows.select(length).distinct().collect()]  # at most SHINGLE_WORDS values
@@ -119,7 +120,7 @@ def contamination(
     n_hit = F.coalesce(F.aggregate("_true", blank, cover)["hit"], F.lit(0)).cast("long")
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("_true", lambda c: c["items"]))))
     return out.select(
-        *docs.columns,
+        *renamed_back(names),
         F.size("_words").cast("long").alias("n_words"),
         n_hit.alias("n_hit"),
         F.coalesce(items, F.array().cast("array<string>")).alias("items"),

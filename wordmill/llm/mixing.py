@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordmill.llm.common import numbered, renamed_back
 from wordmill.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,13 +57,14 @@ def mix(docs: DataFrame, size, source_col: str = "source", id_col: str = "doc_id
     """
     spark = docs.sparkSession
     rows = docs.drop(*[c for c in ("size", "source_size", "target", "copies") if c in docs.columns and c not in (source_col, id_col)])
-    rows = rows.withColumn("size", size)
-    order = [F.col(source_col), F.col("size"), F.xxhash64(id_col), F.col(id_col)]
+    rows, names = numbered(rows.withColumn("size", size))
+    source_col, id_col = names[source_col], names[id_col]
+    order = [F.col(source_col), F.col(names["size"]), F.xxhash64(id_col), F.col(id_col)]
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     laid = stored(rows.repartitionByRange(slices, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "mix")
     slice_of = F.shiftright("_at", 33)
     runs = laid.groupBy(slice_of.alias("_slice"), F.col(source_col).alias("source")).agg(
-        F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_size")
+        F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_rows"), F.sum(names["size"]).alias("_size")
     )
     runs = stored(runs, "mix-runs")
     sizes = source_targets(runs.groupBy("source").agg(F.sum("_size").alias("source_size")), **targets)
@@ -78,4 +80,4 @@ def mix(docs: DataFrame, size, source_col: str = "source", id_col: str = "doc_id
     crossed = lambda n: F.floor(n * rate + offset + F.lit(1e-9))
     nth = F.col("_at") - F.col("_start") + F.col("_before")
     found = found.withColumn("copies", crossed(nth + 1) - crossed(nth))
-    return found.select(*[F.col(f"d.{c}").alias(c) for c in rows.columns], "source_size", "target", "copies")
+    return found.select(*renamed_back(names, "d."), "source_size", "target", "copies")

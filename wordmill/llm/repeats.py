@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.llm.common import numbered, renamed_back
 from wordmill.session import stored
 
 #: Bytes that must recur for removal, and of a token: half of it.
@@ -197,7 +198,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of each other. Columns the result adds replace columns of the same name.
     Rows are told apart by a 64-bit hash of id and text, strings by 128 bits.
     """
-    docs = docs.drop(*[c for c in ("n_bytes", "n_removed", "n_spans", "kept") if c in docs.columns])
+    docs, names = numbered(docs.drop(*[c for c in ("n_bytes", "n_removed", "n_spans", "kept") if c in docs.columns]))
+    id_col, text_col = names[id_col], names[text_col]
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     anchors = repeated(texts.mapInPandas(anchor_suffixes, "key long, pos int, t1 long, t2 long"), "anchors")
@@ -218,4 +220,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     out = docs.join(found, key == F.col("_key"), "left").withColumn("_r", removed(F.col(text_col), F.col("_found")))
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes")
-    return out.select(*docs.columns, size, "_r.n_removed", "_r.n_spans", "_r.kept")
+    return out.select(*renamed_back(names), size, "_r.n_removed", "_r.n_spans", "_r.kept")

@@ -174,6 +174,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     found = near_duplicates(docs, id_col, **options)
     kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(id_col).count()
     kept = stored(kept.select(F.col(id_col).alias("_kept"), "count"), "kept")
-    out = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    out = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
     # Only a table that repeats an id needs its rows compared.
     return out if kept.where("count > 1").isEmpty() else out.dropDuplicates([id_col])
