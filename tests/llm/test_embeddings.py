@@ -35,5 +35,20 @@ def test_links_match_brute_force(spark, chunk_size):
     assert got[n + 22].component_id == n + 21 and got[n + 22].n_links == 1
 
 
+def test_dense_group_of_near_copies_is_linked_whole(spark):
+    """A third of the vectors are near copies, so a third of the sample that pivots come from is too."""
+    rnd = np.random.default_rng(2)
+    vectors = rnd.normal(size=(1800, 64)).astype(np.float32)
+    vectors[:600] = vectors[0] + rnd.normal(size=(600, 64)) * 0.1
+    rows = [(i, v.tolist(), 0, 0) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r for r in near_duplicates(spark.createDataFrame(rows, ROWS), n_pivots=600).collect()}
+    group = vectors[:600].astype(float)
+    group /= np.linalg.norm(group, axis=1, keepdims=True)
+    links = int((group @ group.T >= 0.98).sum()) - 600
+    assert links > 300_000
+    assert sum(got[i].n_links for i in range(600)) >= 0.99 * links
+    assert {got[i].component_id for i in range(600)} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], ROWS)).count() == 0

@@ -2,10 +2,11 @@
 
 Each vector is described by its nearest pivots, in order. Similar vectors have
 similar neighbours, so a vector's candidates stand in the inverted lists of its
-pivots; those that share enough pivots are verified by their cosine. A pair that
-meets in several lists counts in the first of them. Long lists are cut into
-chunks and every pair of chunks gets a task, so that no list, however popular
-its pivot, has to fit into one.
+pivots, and all of them are verified by their cosine. Pivots keep a distance from
+each other: were there many within one dense group, its members would each have
+different nearest ones and not meet. A pair that meets in several lists counts in
+the first of them. Long lists are cut into chunks and every pair of chunks gets a
+task, so that no list, however popular its pivot, has to fit into one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,16 @@ def unit(rows) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def apart(vectors: np.ndarray, max_cosine: float) -> np.ndarray:
+    """Those unit vectors, in order, whose cosine with every one taken before is below ``max_cosine``."""
+    taken = []
+    left = np.arange(len(vectors))
+    while len(left):
+        taken.append(left[0])
+        left = left[1:][vectors[left[1:]] @ vectors[left[0]] < max_cosine]
+    return vectors[taken]
+
+
 def forest(linked: np.ndarray):
     """(member, root) links that connect what the symmetric matrix ``linked`` connects."""
     unseen = linked.any(axis=1)
@@ -42,7 +53,7 @@ def forest(linked: np.ndarray):
                 yield from ((member, root) for member in found)
 
 
-def verify_list(rows: pd.DataFrame, pivot: int, chunks: tuple[int, int], min_cosine: float, min_shared: int) -> pd.DataFrame:
+def verify_list(rows: pd.DataFrame, pivot: int, chunks: tuple[int, int], min_cosine: float) -> pd.DataFrame:
     """Links of one list's members (of two chunks of it): each member's linked copies, and a spanning forest."""
     vectors = unit(rows["embedding"])
     pivots = np.array(rows["pivots"].tolist())
@@ -54,12 +65,11 @@ def verify_list(rows: pd.DataFrame, pivot: int, chunks: tuple[int, int], min_cos
     linked = np.zeros((len(rows), len(rows)), bool)
     for i in range(0, len(rows), BLOCK):
         own = slice(i, i + BLOCK)
-        near = holds[own] @ holds.T >= min(min_shared, pivots.shape[1])
-        near &= earlier[own] @ earlier.T == 0
+        near = earlier[own] @ earlier.T == 0
         if chunks[0] != chunks[1]:
             near &= chunk[own, None] != chunk
-        near &= vectors[own] @ vectors.T >= min_cosine
-        linked[own] = near
+        met = np.flatnonzero(near.any(axis=0))
+        linked[own, met] = near[:, met] & (vectors[own] @ vectors[met].T >= min_cosine)
     np.fill_diagonal(linked, False)
     linked |= linked.T
     ids = rows["id"].to_numpy("int64")
@@ -77,7 +87,6 @@ def near_duplicates(
     label_col: str = "label",
     n_pivots: int | None = None,
     nearest: int = 8,
-    min_shared: int = 2,
     chunk_size: int = 2048,
 ) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row of ``vectors``.
@@ -86,8 +95,9 @@ def near_duplicates(
     is at least ``min_cosine``. Null labels, and vectors that are null, zero or
     hold a null or non-finite component, link with nothing. Vectors of different
     lengths don't link. Equal vectors are indexed once, with their number of
-    copies. Pivots are a sample of the vectors, one in 200 but at least 64 and
-    at most 4096; every vector is indexed.
+    copies. Pivots come from a sample of the vectors, one in 200 but at least 64
+    and at most 4096, without those closer to another pivot than twice the
+    distance of a link; every vector is indexed.
     """
     finite = lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))
     valid = F.col("label").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
@@ -100,7 +110,7 @@ def near_duplicates(
     drawn = distinct.select("id", "embedding").orderBy("id").limit(wanted).collect()
     pivots: dict[int, np.ndarray] = {}
     for size in {len(r.embedding) for r in drawn}:
-        pivots[size] = unit([r.embedding for r in drawn if len(r.embedding) == size])
+        pivots[size] = apart(unit([r.embedding for r in drawn if len(r.embedding) == size]), 1 - 4 * (1 - min_cosine))
 
     def describe(batches):
         for batch in batches:
@@ -123,7 +133,7 @@ def near_duplicates(
     dealt = dealt.withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
 
     def verify(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return verify_list(group, int(key[2]), (key[3], key[4]), min_cosine, min_shared)
+        return verify_list(group, int(key[2]), (key[3], key[4]), min_cosine)
 
     columns = [*place, "low", "high", "chunk", "id", "copies", "embedding", "pivots"]
     links = stored(dealt.select(*columns).groupBy(*place, "low", "high").applyInPandas(verify, "a long, b long, n_links long"), "vector-links")
