@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.reference import DOCS, SPACE_WORD, lower, odd_documents
-from wordmill.llm.language_model import END, SYMBOLS, Network, log_likelihood, score, score_symbols, train
+from wordmill.llm import language_model
+from wordmill.llm.language_model import END, SYMBOLS, Network, learn, log_likelihood, score, score_symbols, train
 
 
 def test_probabilities_sum_to_one():
@@ -42,6 +43,24 @@ def test_training_learns_what_needs_memory():
     assert score_symbols(net, [stream[:3000]])[0] / 1000 > -math.log(2) - 0.2
 
 
+def test_every_symbol_is_learned_from():
+    """A symbol's input weights change only if it is read."""
+    for n in (5, 33, 1000, 40_001):
+        stream = np.arange(n) % (SYMBOLS - 1) + 1
+        new = Network.new(np.ones(SYMBOLS))
+        moved = (train(Network.new(np.ones(SYMBOLS)), stream, least_updates=1).inputs != new.inputs).any(axis=1)
+        assert moved[stream[:-1]].all()
+
+
+def test_every_text_is_learned_from(spark, monkeypatch):
+    """Each text has a symbol of its own, and the texts fill many shares."""
+    monkeypatch.setattr(language_model, "SHARE", 1000)
+    rows = [(i, np.full(20, i + 1, "<i2").tobytes()) for i in range(400)]
+    new = Network.new(np.ones(SYMBOLS))
+    found = learn(new, spark.createDataFrame(rows, "row long, symbols binary"), 8000)
+    assert (found.inputs != new.inputs).any(axis=1)[1:401].all()
+
+
 def test_counts_and_held_out_texts(spark):
     rnd = random.Random(4)
     words = {k: [f"{k}{rnd.randint(0, 400)}" for _ in range(300)] for k in "pq"}

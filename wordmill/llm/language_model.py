@@ -5,7 +5,8 @@ one symbol for each ending of all other words, are what the recurrent model
 predicts; a word behind an ending then has its smoothed share of that ending's
 count. The output softmax is factored: first the class of a symbol, then the
 symbol within its class. Training is truncated backpropagation through time in
-numpy. Scoring runs many texts side by side, in windows between which each text's
+numpy. Tasks learn from shares of the training texts, each from the mean of the
+weights found before, until every text has been read. Scoring runs many texts side by side, in windows between which each text's
 state is carried over, so every text is scored whole, from its first word to its
 end.
 """
@@ -29,6 +30,8 @@ ENDINGS = 63
 SYMBOLS = CLASSES * CLASSES
 END = 0
 WINDOW = 64
+#: Symbols one task learns from, about 600 updates.
+SHARE = 600 * 32 * 32
 
 
 def ending(word: bytes) -> int:
@@ -85,22 +88,31 @@ def log_likelihood(net: Network, states: np.ndarray, symbols: np.ndarray) -> np.
     return out
 
 
-def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, rate: float = 0.01, max_updates: int = 600) -> Network:
-    """Truncated backpropagation through time over ``stream``, cut into parallel strands, with Adam."""
-    length = len(stream) // batch
-    if length <= steps:
+def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, rate: float = 0.01, least_updates: int = 600) -> Network:
+    """Truncated backpropagation through time over all of ``stream``, cut into parallel strands, with Adam.
+
+    A stream too short for ``least_updates`` is read several times.
+    """
+    if not len(stream):
         return net
-    strands = stream[: length * batch].reshape(batch, length)
+    batch = min(batch, len(stream))
+    length = -(-len(stream) // batch)
+    # Strands overlap by a few symbols where the stream can't be cut evenly.
+    first = np.arange(batch) * (len(stream) - length) // max(1, batch - 1)
+    strands = np.append(END, stream)[first[:, None] + np.arange(length + 1)]
+    windows = -(-length // steps)
+    updates = windows * -(-least_updates // windows)
     weights = list(vars(net).values())
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    h, state, at = net.gates.shape[0], None, 0
-    for update in range(1, max_updates + 1):
-        if state is None or at + steps >= length:
-            state, at = np.zeros((batch, h), np.float32), 0
-        seen, wanted = strands[:, at : at + steps], strands[:, at + 1 : at + steps + 1]
-        at += steps
+    h = net.gates.shape[0]
+    for update in range(1, updates + 1):
+        at = (update - 1) % windows * steps
+        if at == 0:
+            state = np.zeros((batch, h), np.float32)
+        wanted = strands[:, at + 1 : at + steps + 1]
+        seen = strands[:, at : at + wanted.shape[1]]
         trace = []
-        for t in range(steps):
+        for t in range(seen.shape[1]):
             before = state
             state, *parts = net.step(seen[:, t], state)
             trace.append((before, state, *parts))
@@ -120,9 +132,9 @@ def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, ra
             d_words[c] = states[own].T @ error
             d_word_bias[c] = error.sum(axis=0)
             d_states[own] += error @ net.words[c].T
-        d_states = d_states.reshape(steps, batch, h)
+        d_states = d_states.reshape(-1, batch, h)
         carried = np.zeros((batch, h), np.float32)
-        for t in range(steps - 1, -1, -1):
+        for t in range(seen.shape[1] - 1, -1, -1):
             before, _, keep, reset, new, own = trace[t]
             d = d_states[t] + carried
             d_new = d * (1 - keep) * (1 - new * new)
@@ -134,7 +146,7 @@ def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, ra
             carried = d * keep + d_own @ net.gates.T
         norm = np.sqrt(sum(float((g * g).sum()) for g in grads)) / len(symbols)
         scale = min(1.0, 1.0 / max(norm, 1e-9)) / len(symbols)
-        pace = rate * min(1.0, 2 * (1 - update / (max_updates + 1)))
+        pace = rate * min(1.0, 2 * (1 - update / (updates + 1)))
         for w, g, m, s in zip(weights, grads, mean, spread, strict=True):
             g *= scale
             m += 0.1 * (g - m)
@@ -143,6 +155,47 @@ def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, ra
     return net
 
 
+def learn(net: Network, texts: DataFrame, tokens: int) -> Network:
+    """``net`` after training on all ``texts``, rows of ``row`` (a number of its own) and ``symbols``, with ``tokens`` symbols in all.
+
+    Texts are dealt to shares of about equal size, a task each. The first share
+    is learned from alone. Each round after it takes three times the shares done
+    so far, side by side, and ends with the mean of their weights.
+    """
+    shares = max(1, round(tokens / SHARE))
+    shapes = {k: w.shape for k, w in vars(net).items()}
+    result = "weights binary, n long"
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        weights = sum(np.frombuffer(w) for w in rows["weights"])
+        return pd.DataFrame({"weights": [weights.tobytes()], "n": [rows["n"].sum()]})
+
+    done, learned = 0, False
+    while done < shares:
+        end = min(shares, max(1, 4 * done))
+        options = {"batch": 256, "rate": 0.003, "least_updates": 1} if learned else {}
+
+        def fit(batches, net=net, options=options):
+            rows = pd.concat([pd.DataFrame({"row": [], "symbols": []}), *batches]).sort_values("row")
+            if len(rows):
+                stream = np.frombuffer(b"".join(rows["symbols"]), "<i2").astype(np.int64)
+                own = train(Network(**{k: w.copy() for k, w in vars(net).items()}), stream, **options)
+                weights = np.concatenate([w.ravel() for w in vars(own).values()]).astype(np.float64)
+                yield pd.DataFrame({"weights": [(weights * len(stream)).tobytes()], "n": [len(stream)]})
+
+        share = F.pmod(F.xxhash64("row"), F.lit(shares)).cast("int")
+        dealt = texts.where((share >= done) & (share < end)).repartitionById(end - done, share - done)
+        fitted = dealt.select("row", "symbols").mapInPandas(fit, result)
+        # Weights are added up in tasks first, so that few of them reach the driver.
+        sums = fitted.groupBy(F.pmod(F.xxhash64("weights"), F.lit(16))).applyInPandas(total, result).toPandas()
+        if len(sums):
+            mean = np.frombuffer(total(sums)["weights"][0]) / sums["n"].sum()
+            parts = np.split(mean.astype(np.float32), np.cumsum([np.prod(s) for s in shapes.values()])[:-1])
+            net, learned = Network(**{k: p.reshape(s) for (k, s), p in zip(shapes.items(), parts, strict=True)}), True
+        done = end
+    return net
+
+
 def score_symbols(net: Network, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-likelihood of each symbol sequence, all of them ending in END."""
     size = np.array([len(t) for t in texts])
@@ -201,15 +254,12 @@ def digest(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - 2**63
 
 
-def score(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 200_000, sample_texts: int = 1500
-) -> DataFrame:
+def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 200_000) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     Tokens are the words of the whole text, with A-Z in lower case, and its end.
-    Counts come from all rows for which ``training`` holds; the network's weights
-    from about ``sample_texts`` of them, picked by hashed id. ``base_score`` is the
-    text's log10 probability under smoothed word frequencies, ``score`` that under
+    Counts and the network's weights come from all rows for which ``training``
+    holds. ``base_score`` is the text's log10 probability under smoothed word frequencies, ``score`` that under
     the model. Null texts count as empty, which leaves the end; repeated rows count
     each. Without training rows every word is unknown.
 
@@ -255,36 +305,39 @@ def score(
         found[:-1][number < 0] = rare_endings
         return spread[found], number[number >= 0], rare, rare_endings
 
-    share = min(1.0, sample_texts / max(1, taught.count()))
-    drawn = taught.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    streams = [symbols_of(r.text)[0] for r in drawn.orderBy(F.xxhash64("text")).toLocalIterator()]
-    net = Network.new(usage)
-    if streams:
-        net = train(net, np.concatenate(streams))
     end_log = np.log10(by_ending.get(END, (0, 0))[0] + 1.0)
     norm = np.log10(tokens + distinct + 1.0)
 
-    def rate(batches):
+    def read(batches):
         for batch in batches:
             held, size, known, base, extra, rare = [], [], [], [], [], []
             for text in batch["text"]:
                 found, numbers, others, endings = symbols_of(text)
-                held.append(found)
+                held.append(found.astype("<i2").tobytes())
                 size.append(len(found))
                 known.append(len(numbers) + (end_log > 0))
                 base.append(count_log[numbers].sum() + end_log - len(found) * norm)
                 extra.append(within[numbers].sum() - ending_total[endings].sum())
                 rare.append([digest(w) for w in others])
-            whole = score_symbols(net, held) / np.log(10) + extra if held else []
-            yield batch[["id_text"]].assign(n_tokens=size, n_known=known, base_score=base, score=whole, rare=rare)
+            yield batch[["id_text", "training"]].assign(n_tokens=size, n_known=known, base_score=base, score=extra, rare=rare, symbols=held)
 
     # Ids travel as text: pandas would turn a nullable number into a float.
-    fields = "id_text string, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    rated = texts.select(F.col("id").cast("string").alias("id_text"), "text").mapInPandas(rate, fields)
-    rated = stored(rated.withColumn("row", F.monotonically_increasing_id()), "rated")
-    words = rated.select("row", F.explode("rare").alias("hash")).join(counts.select("hash", "n"), "hash")
+    fields = "id_text string, training boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>, symbols binary"
+    known = texts.select(F.col("id").cast("string").alias("id_text"), "training", "text").mapInPandas(read, fields)
+    known = stored(known.withColumn("row", F.monotonically_increasing_id()), "symbols")
+    net = learn(Network.new(usage), known.where("training"), tokens)
+
+    def rate(batches):
+        for batch in batches:
+            held = [np.frombuffer(s, "<i2").astype(np.int64) for s in batch["symbols"]]
+            if held:
+                yield batch.drop(columns="symbols").assign(score=batch["score"] + score_symbols(net, held) / np.log(10))
+
+    kept = known.drop("training", "rare")
+    rated = stored(kept.mapInPandas(rate, kept.drop("symbols").schema), "rated")
+    words = known.select("row", F.explode("rare").alias("hash")).join(counts.select("hash", "n"), "hash")
     sums = words.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("log"))
-    out = rated.drop("rare").join(sums, "row", "left")
+    out = rated.join(sums, "row", "left")
     gained = F.coalesce("log", F.lit(0.0))
     return out.select(
         F.col("id_text").cast(docs.schema[id_col].dataType).alias(id_col),
