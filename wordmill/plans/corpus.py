@@ -149,7 +149,10 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topics of the crawl's files: every file's share of each topic, with the topic's main words."""
-    return topics.learn_topics(stored(file_word_counts(spark, tables_dir), "file-words"), "file_id")
+    counts = file_word_counts(spark, tables_dir).select("file_id", "word", "cnt")
+    # Files without any word are listed too.
+    listed = read_table(spark, tables_dir, FILES, "file_id").select("file_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"))
+    return topics.learn_topics(stored(counts.union(listed), "file-words"), "file_id")
 
 
 def word_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
