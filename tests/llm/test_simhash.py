@@ -22,6 +22,18 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_null_and_repeated_ids_replace_only_near_copies(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{rnd.randint(0, 9999)}" for _ in range(40)) for _ in range(7)]
+    ids = [None, None, None, 7, 7, 7, 8]
+    rows = [(i, t, None, None, 1, "x", 1) for i, t in zip(ids, texts, strict=True)]
+    # Copies of a null id's text, under a null id and a real one, and of a repeated id's text.
+    rows += [(None, texts[0], None, None, 1, "x", 1), (9, texts[1], None, None, 1, "x", 1), (7, texts[3], None, None, 1, "x", 1), (6, texts[4], None, None, 1, "x", 1)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    want = {(None, texts[0]), (9, texts[1]), (None, texts[2]), (7, texts[3]), (6, texts[4]), (7, texts[5]), (8, texts[6])}
+    assert len(kept) == 7 and {(r.doc_id, r.text) for r in kept} == want
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).count() == 0

@@ -152,6 +152,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int, shard_size: int = 16384,
     return shards.groupBy("half", "shard").applyInPandas(search, "a long, b long")
 
 
+def fingerprint_groups(keyed: DataFrame, member, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(fingerprint, root)`` of every fingerprint in ``keyed``, and ``(root, first)`` with each group's smallest ``member``."""
+    prints = stored(keyed.groupBy("fingerprint").agg(F.min(member).alias("first")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted.select("fingerprint", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -161,19 +169,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows each give a row. Copies share a fingerprint and are searched once.
     """
     keyed = stored(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
-    prints = stored(keyed.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    rooted, smallest = fingerprint_groups(keyed, F.col("id"), max_bits)
+    named = rooted.join(smallest, "root").select("fingerprint", F.col("first").alias("component_id"))
     return keyed.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    found = near_duplicates(docs, id_col, **options)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(id_col).count()
-    kept = stored(kept.select(F.col(id_col).alias("_kept"), "count"), "kept")
-    out = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
-    # Only a table that repeats an id needs its rows compared.
-    return out if kept.where("count > 1").isEmpty() else out.dropDuplicates([id_col])
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Null ids come last. Documents that share an id, or have none, are told apart
+    by their text, so only members of the same group replace each other.
+    """
+    digest = F.xxhash64(docs[text_col])
+    keyed = docs.select(docs[id_col].alias("id"), digest.alias("digest"), fingerprint_column(docs[text_col], shingle_words).alias("fingerprint"))
+    keyed = stored(keyed, "fingerprints")
+    _, smallest = fingerprint_groups(keyed, F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest"), max_bits)
+    kept = stored(smallest.select(F.col("first.id").alias("_kept"), F.col("first.digest").alias("_digest")), "kept")
+    same = lambda rows, name, text: rows[name].eqNullSafe(kept["_kept"]) & (text == kept["_digest"])
+    out = docs.join(kept, same(docs, id_col, digest), "left_semi")
+    copies = keyed.join(kept, same(keyed, "id", keyed["digest"]), "left_semi").groupBy("id", "digest").count()
+    # Only a table that repeats a document under its id needs its rows compared.
+    return out if copies.where("count > 1").isEmpty() else out.dropDuplicates([id_col, text_col])
