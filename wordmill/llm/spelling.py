@@ -24,6 +24,8 @@ from wordmill.session import stored
 
 #: What stands between words: everything but Latin letters (and the two signs among them).
 BETWEEN = "[^A-Za-zÀ-ÿ]+"
+#: Texts split into words at a time, and words compared at a time.
+TEXTS = 1000
 ROWS = 1024
 
 
@@ -36,9 +38,11 @@ def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 6, mi
 
     def count(batches):
         for batch in batches:
-            words = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(batch.column(0)), BETWEEN))
-            found = pc.value_counts(words.filter(pc.greater_equal(pc.utf8_length(words), min_length)))
-            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "n"])
+            for at in range(0, batch.num_rows, TEXTS):
+                texts = batch.column(0).slice(at, TEXTS)
+                words = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(texts), BETWEEN))
+                found = pc.value_counts(words.filter(pc.greater_equal(pc.utf8_length(words), min_length)))
+                yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "n"])
 
     counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
