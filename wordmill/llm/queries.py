@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontaminate, embeddings, html_text, language, language_model, mixing, repeats, secrets, simhash, warc
+from wordmill.llm import decontaminate, embeddings, html_text, language, language_model, mixing, repeats, secrets, simhash, toxicity, warc
 from wordmill.session import new_scratch_dir
 from wordmill.sources.tables import read_table
 
@@ -93,3 +93,13 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = lambda: F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
     found = language_model.score(docs, ~held_out())
     return found.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    model = toxicity.learn(docs.where(~held_out).join(labels, "doc_id"))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
