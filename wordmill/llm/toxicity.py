@@ -7,8 +7,8 @@ or left out therefore still resembles the insult. Runs of single characters coun
 The machine learns from labelled sentences, which carry their text's label. The words that
 mark toxic texts most are its landmarks. A sentence is described by how much its most similar
 word resembles each landmark, and the Nyström method turns these similarities into features
-of a linear machine. A text is as toxic as its most toxic sentence; a logistic curve, fitted
-on the labelled texts, turns that into a probability.
+of a linear machine. A logistic curve, fitted on the labelled texts, turns the margins of a
+text's sentences, the highest and all together, into a probability.
 """
 
 from __future__ import annotations
@@ -93,9 +93,21 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
 
 
 def windows(word: str) -> list[str]:
+    """The word behind a space, which marks its beginning, in pieces of at most ``WINDOW`` characters."""
+    word = " " + word
     return [word[at : at + WINDOW] for at in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2)]
 
 
+def unlike(words: list[str], limit: int, most: float = 0.85) -> list[str]:
+    """The first words that resemble none taken before by more than ``most``."""
+    near = similarities(words, words) > most
+    taken: list[int] = []
+    for i in range(len(words)):
+        if len(taken) < limit and not near[i, taken].any():
+            taken.append(i)
+    return [words[i] for i in taken]
+
+
 @dataclass
 class Words:
     """Words of some texts: each distinct one, and the places where it stands."""
@@ -144,25 +156,32 @@ def sentence_features(words: Words, landmarks: list[str]) -> tuple[np.ndarray, n
 
 @dataclass
 class Model:
-    """``weights`` of the landmarks, and the logistic curve from a text's margin to a probability."""
+    """``weights`` of the landmarks, and the logistic ``curve`` from a text's evidence to a probability."""
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
-    slope: float = 1.0
-    offset: float = 0.0
+    curve: np.ndarray
 
-    def margins(self, texts) -> np.ndarray:
-        """Margin of each text's most toxic sentence; sentences unlike any landmark have ``bias``."""
-        out = np.full(len(texts), self.bias)
+    def evidence(self, texts) -> np.ndarray:
+        """Of each text: its highest margin, how far all margins exceed a clean sentence's, that per word, and a one."""
+        out = np.tile([self.bias, 0.0, 0.0, 1.0], (len(texts), 1))
         if self.landmarks:
             words = words_of(texts)
             sentences, features = sentence_features(words, self.landmarks)
-            np.maximum.at(out, words.text[sentences], features @ self.weights + self.bias)
+            text, excess = words.text[sentences], features @ self.weights
+            np.maximum.at(out[:, 0], text, excess + self.bias)
+            total = np.bincount(text, np.maximum(excess, 0), len(texts))
+            n_words = np.bincount(words.text[words.sentence], minlength=len(texts))
+            out[:, 1], out[:, 2] = np.log1p(total), np.log1p(100 * total / np.maximum(n_words, 20))
         return out
 
     def probabilities(self, texts) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.offset, -30, 30)))
+        return logistic(self.evidence(texts) @ self.curve)
+
+
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def train_machine(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 500, ridge: float = 1e-4) -> np.ndarray:
@@ -178,18 +197,18 @@ def train_machine(features: np.ndarray, labels: np.ndarray, counts: np.ndarray,
     return w
 
 
-def fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope (not negative) and offset of a logistic curve, by damped Newton steps."""
-    x, w = np.c_[margins, np.ones(len(margins))], np.zeros(2)
+def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic curve, by damped Newton steps."""
+    w = np.zeros(evidence.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
-        step = np.linalg.solve(hessian, x.T @ (labels - p) - 1e-2 * w)
+        p = logistic(evidence @ w)
+        hessian = (evidence * (p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(len(w))
+        step = np.linalg.solve(hessian, evidence.T @ (labels - p) - 0.1 * w)
         w = w + step / max(1.0, np.abs(step).max())
-    return max(0.0, float(w[0])), float(w[1])
+    return w
 
 
-def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 8000, n_landmarks: int = 32) -> Model:
+def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 8000, n_landmarks: int = 96) -> Model:
     """Learn from texts labelled 0 or 1; others are left out.
 
     At most ``max_texts`` labelled texts are used, drawn by a checksum of their content.
@@ -208,17 +227,18 @@ def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max
             found = words_of(batch["text"])
             pairs = np.unique(np.stack([found.text[found.sentence], found.word]), axis=1)
             held = pd.DataFrame({"word": np.array(found.distinct, object)[pairs[1]], "toxic": batch["label"].to_numpy()[pairs[0]]})
-            held = held[held["word"].str.len().between(LENGTH, WINDOW)].groupby("word")["toxic"].agg(["sum", "count"])
+            held = held[held["word"].str.len().between(LENGTH, WINDOW - 1)].groupby("word")["toxic"].agg(["sum", "count"])
             yield held.reset_index().set_axis(["word", "toxic", "n"], axis=1)
 
     sizes = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if not 0 < sizes[0] < sizes[1]:
         share = (sizes[0] + 0.5) / (sizes[1] + 1)
-        return Model([], np.zeros(0), 0.0, 1.0, float(np.log(share / (1 - share))))
+        return Model([], np.zeros(0), 0.0, np.array([0.0, 0.0, 0.0, np.log(share / (1 - share))]))
     a, b = F.col("toxic") / float(sizes[0]), (F.col("n") - F.col("toxic")) / float(sizes[1] - sizes[0])
     gain = F.col("toxic") * F.ln((a + 1e-4) / (b + 1e-4))
     counted = sample.mapInPandas(mark, "word string, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    landmarks = [r.word for r in counted.where(a > b).orderBy(gain.desc(), "word").limit(n_landmarks).collect()]
+    marking = [" " + r.word for r in counted.where(a > b).orderBy(gain.desc(), "word").limit(8 * n_landmarks).collect()]
+    landmarks = unlike(marking, n_landmarks)
     # Nyström features: similarities times the inverse root of the landmarks' own.
     values, vectors = np.linalg.eigh(similarities(landmarks, landmarks).astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
@@ -236,14 +256,14 @@ def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max
     described = sample.mapInPandas(describe, "label int, n long, features array<float>").where("n > 0")
     rows = described.groupBy("label", "features").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.xxhash64("features"), "label").limit(40 * max_texts).toPandas()
     w = train_machine(np.array(rows["features"].tolist()) @ whiten, rows["label"].to_numpy(), rows["n"].to_numpy(float))
-    model = Model(landmarks, whiten @ w[:-1], float(w[-1]))
+    model = Model(landmarks, whiten @ w[:-1], float(w[-1]), np.zeros(4))
 
     def judge(batches):
         for batch in batches:
-            yield pd.DataFrame({"margin": model.margins(batch["text"]), "label": batch["label"]})
+            yield pd.DataFrame({"evidence": list(model.evidence(batch["text"])), "label": batch["label"]})
 
-    judged = sample.mapInPandas(judge, "margin double, label int").toPandas()
-    model.slope, model.offset = fit_curve(judged["margin"].to_numpy(), judged["label"].to_numpy())
+    judged = sample.mapInPandas(judge, "evidence array<double>, label int").toPandas()
+    model.curve = fit_curve(np.array(judged["evidence"].tolist()), judged["label"].to_numpy())
     return model
 
 
