@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from wordmill.llm.toxicity import DECAY, LENGTH, learn, similarities, toxicity_column, words_of
+from wordmill.llm.toxicity import DECAY, LEAST, LENGTH, learn, similarities, toxicity_column, words_of
 
 ROWS = "id int, text string, toxic int, label int, word string"
 #: Made-up insults and syllables.
@@ -25,7 +25,7 @@ def test_kernel_counts_gapped_subsequences():
         for j, m in enumerate(landmarks):
             own = plain_kernel(w, w) * plain_kernel(m, m)
             want = plain_kernel(w, m) / own**0.5 if own and len(set(m) - set(w)) <= 1 else 0
-            assert abs(got[i, j] - want) < 1e-4, (w, m)
+            assert abs(got[i, j] - (want if want >= LEAST else 0)) < 1e-4, (w, m)
 
 
 def test_words_and_spaced_letters():

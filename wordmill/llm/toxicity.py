@@ -31,6 +31,8 @@ WINDOW = 16
 SENTENCE_END = r"[.!?]+\s+|\n+"
 TEXTS = 1000
 PAIRS = 4096
+#: Weaker similarities are mere chance and count as none.
+LEAST = 0.25
 
 
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -67,7 +69,8 @@ def letter_sets(points: np.ndarray) -> np.ndarray:
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Normalised kernel of every word with every landmark.
 
-    Words that lack more than one of a landmark's characters share too little with it and get 0.
+    Words that lack more than one of a landmark's characters share too little with it and get 0,
+    like all below ``LEAST``.
     """
     found = np.zeros((len(words), len(landmarks)), np.float32)
     if not words or not landmarks:
@@ -88,7 +91,8 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
         for at in range(0, len(near), PAIRS):
             used = near[at : at + PAIRS]
             shared = kernel(a[used, : lengths[used[-1]]], mark)
-            found[order[used], j] = shared / np.sqrt(np.maximum(own[used] * kernel(mark, mark), 1e-12))
+            similar = shared / np.sqrt(np.maximum(own[used] * kernel(mark, mark), 1e-12))
+            found[order[used], j] = np.where(similar < LEAST, 0, similar)
     return found
 
 
@@ -208,10 +212,11 @@ def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 8000, n_landmarks: int = 96) -> Model:
+def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max_texts: int = 8000, max_sentences: int = 40_000, n_landmarks: int = 96) -> Model:
     """Learn from texts labelled 0 or 1; others are left out.
 
-    At most ``max_texts`` labelled texts are used, drawn by a checksum of their content.
+    At most ``max_texts`` labelled texts are used, drawn by a checksum of their content, and of
+    their sentences at most ``max_sentences`` different ones, the most common first.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
     drawn = F.xxhash64("text", F.lit(1))
@@ -249,13 +254,13 @@ def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max
             sentences, features = sentence_features(words, landmarks)
             label = batch["label"].to_numpy()
             plain = np.bincount(label[words.text], minlength=2) - np.bincount(label[words.text[sentences]], minlength=2)
-            rows = [(int(y), 1, x) for y, x in zip(label[words.text[sentences]], features.round(2).tolist())]
+            rows = [(int(y), 1, x) for y, x in zip(label[words.text[sentences]], features.round(2))]
             yield pd.DataFrame(rows + [(y, int(k), [0.0] * len(landmarks)) for y, k in enumerate(plain)], columns=["label", "n", "features"])
 
     # Rounded similarities repeat, so equal sentences are counted instead of collected.
     described = sample.mapInPandas(describe, "label int, n long, features array<float>").where("n > 0")
-    rows = described.groupBy("label", "features").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.xxhash64("features"), "label").limit(40 * max_texts).toPandas()
-    w = train_machine(np.array(rows["features"].tolist()) @ whiten, rows["label"].to_numpy(), rows["n"].to_numpy(float))
+    rows = described.groupBy("label", "features").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), F.xxhash64("features"), "label").limit(max_sentences).toPandas()
+    w = train_machine(np.stack(rows["features"]) @ whiten, rows["label"].to_numpy(), rows["n"].to_numpy(float))
     model = Model(landmarks, whiten @ w[:-1], float(w[-1]), np.zeros(4))
 
     def judge(batches):
@@ -263,7 +268,7 @@ def learn(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", max
             yield pd.DataFrame({"evidence": list(model.evidence(batch["text"])), "label": batch["label"]})
 
     judged = sample.mapInPandas(judge, "evidence array<double>, label int").toPandas()
-    model.curve = fit_curve(np.array(judged["evidence"].tolist()), judged["label"].to_numpy())
+    model.curve = fit_curve(np.stack(judged["evidence"]), judged["label"].to_numpy())
     return model
 
 
