@@ -21,6 +21,7 @@ def folder(tmp_path):
     (d / "b.txt.gz").write_bytes(gzip.compress(b"five\n"))
     (d / "_skip").write_bytes(b"hidden\n")
     (d / ".skip").write_bytes(b"hidden\n")
+    (d / "_part=1.txt").write_bytes(b"hidden\n")
     (d / "sub" / "c.txt").write_bytes(b"six\n")
     return str(d)
 

@@ -21,6 +21,9 @@ from wordmill.sources.tables import spread
 #: moved files keep their old time, so the limit lies beyond any real age.
 MAX_FILE_AGE = "36500d"
 
+#: Spark itself skips hidden files, but not those named like a partition (``_part=1.txt``).
+NOT_HIDDEN = "[!_.]*"
+
 
 def _as_list(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -63,7 +66,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], with_path: bool
     by_depth: dict[int, list[str]] = {}
     for path in _as_list(paths):
         by_depth.setdefault(fs.depth(spark, path) + 1, []).append(path)
-    read = lambda group: spark.read.option("recursiveFileLookup", "true").text(group)
+    read = lambda group: spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", NOT_HIDDEN).text(group)
     parts = [read(group).where(lies_at_most(depth)).select(*cols) for depth, group in by_depth.items()]
     return spread(reduce(DataFrame.union, parts))
 
@@ -78,6 +81,7 @@ def stream_text_lines(
     read, so a restarted query reads only files it has not seen.
     """
     reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", NOT_HIDDEN)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(paths).where(lies_at_most(fs.depth(spark, paths) + 1))
