@@ -17,7 +17,7 @@ import logging
 import sys
 
 from wordmill.session import build_session
-from wordmill.streaming import landing
+from wordmill.streaming import landing, silence
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ STREAMS = {
     "top_words": landing.start_top_words,
     "windowed_word_count": landing.start_windowed_word_count,
     "file_ingest": landing.start_file_ingest,
+    "silence_watch": silence.start_silence_watch,
 }
 
 
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         state_partitions=args.state_partitions,
     )
     if args.landing_delay:
-        if args.job in ("windowed_word_count", "file_ingest"):
+        if args.job in ("windowed_word_count", "file_ingest", "silence_watch"):
             parser.error(f"{args.job} has no landing delay")
         options["landing_delay"] = args.landing_delay
     try:
