@@ -17,6 +17,13 @@ def test_article_without_furniture():
     assert main_text(page) == "\n\n".join(want)
 
 
+def test_density_decides_on_doubtful_names_within_an_article():
+    parts = [f"<p>{LONG}</p>", f'<p class="related-work">Earlier work. {LONG}</p>', f'<p id="sharePrice">The price rose. {LONG}</p>']
+    buttons = '<div class="share"><a>X</a> <a>Y</a> <a>Mail</a></div><ul class="related"><li><a>Next</a></li></ul><div class="comments"><p>%s</p></div>' % LONG
+    got = main_text(FURNITURE % f"<article>{''.join(parts)}{buttons}</article>").split("\n\n")
+    assert got == [LONG.strip(), f"Earlier work. {LONG}".strip(), f"The price rose. {LONG}".strip()]
+
+
 def test_page_without_declared_main_text():
     page = FURNITURE % f"<div><a>x</a> <a>y</a> <a>z</a></div><div id=story><h2>Head</h2><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>"
     got = main_text(page).split("\n\n")

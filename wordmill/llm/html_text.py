@@ -4,8 +4,10 @@ A streaming parse cuts a page into lines, one per block element, with their text
 length and tag count. Text-to-tag ratios, smoothed by a Gaussian along the page,
 are split into two clusters at a threshold; the dense lines mark the content
 region. Lines of page furniture (menus, forms, adverts, comments and the like,
-told by element or class name) never count. Within the region found every
-remaining line is kept, however short.
+told by element or class name) never count. Some names say little: within an
+article, ``share`` may name buttons or a paragraph on share prices. There the
+line's own density decides. Within the region found every remaining line is
+kept, however short.
 """
 
 from __future__ import annotations
@@ -32,24 +34,26 @@ FURNITURE = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu "
     "modal nav navbar navigation newsletter notice notices pagination popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names among these that content may have too, as in ``related-work`` or ``share-price``.
+DOUBTFUL = set("banner menu related share sharing social toolbar widget".split())
 #: An unclosed paragraph or list item ends where the next begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
 class Lines(HTMLParser):
-    """Collects [text parts, tags, main-element number] per line outside page furniture."""
+    """Collects [text parts, tags, main-element number, doubtful] per line outside page furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[[], 0, 0]]
-        self.open: list[tuple[str, bool, int]] = []
+        self.lines: list[list] = [[[], 0, 0, False]]
+        self.open: list[tuple[str, bool, int, bool]] = []
         self.mains = 0
 
-    def state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
     def cut(self) -> None:
-        self.lines.append([[], 0, self.state()[1]])
+        self.lines.append([[], 0, *self.state()[1:]])
 
     def furniture(self, tag: str, attrs) -> bool:
         if tag in SKIPPED:
@@ -61,14 +65,17 @@ class Lines(HTMLParser):
         for key, value in attrs:
             if key == "role" and (value or "").lower() in ROLES or key == "hidden" or key == "aria-hidden" and value == "true":
                 return True
-            if key in ("class", "id") and FURNITURE & set(words_in(value)):
+            if key in ("class", "id") and (FURNITURE - DOUBTFUL if self.state()[1] else FURNITURE) & set(words_in(value)):
                 return True
         return False
 
+    def doubtful(self, attrs) -> bool:
+        return any(key in ("class", "id") and DOUBTFUL & set(words_in(value)) for key, value in attrs)
+
     def handle_starttag(self, tag, attrs):
         while self.open and tag in CLOSED_BY.get(self.open[-1][0], ()):
             self.open.pop()
-        skipped, main = self.state()
+        skipped, main, doubtful = self.state()
         if tag == "br":
             self.lines[-1][0].append(" ")
         if tag not in VOID:
@@ -76,7 +83,7 @@ class Lines(HTMLParser):
             if tag in MAIN and not skipped and not main:
                 self.mains += 1
                 main = self.mains
-            self.open.append((tag, skipped, main))
+            self.open.append((tag, skipped, main, doubtful or tag not in MAIN and self.doubtful(attrs)))
         if tag in BLOCKS:
             self.cut()
         self.lines[-1][1] += 1
@@ -108,10 +115,10 @@ def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
-def dense(ratios: np.ndarray) -> np.ndarray:
-    """The upper of two clusters, split where the mean of the cluster means settles."""
+def least_dense(ratios: np.ndarray) -> float:
+    """Where the upper of two clusters begins, split where the mean of the cluster means settles."""
     if ratios.max() <= 3 * ratios.min():
-        return np.ones(len(ratios), bool)
+        return ratios.min()
     cut = ratios.mean()
     for _ in range(50):
         new = (ratios[ratios >= cut].mean() + ratios[ratios < cut].mean()) / 2 if (ratios < cut).any() else cut
@@ -119,7 +126,7 @@ def dense(ratios: np.ndarray) -> np.ndarray:
             break
         cut = new
     # The lower quartile of the way keeps moderately dense lines, such as short paragraphs, with the content.
-    return ratios >= ratios.min() + (cut - ratios.min()) / 4
+    return ratios.min() + (cut - ratios.min()) / 4
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
@@ -131,16 +138,18 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    found = [(" ".join("".join(parts).split()), tags, main) for parts, tags, main in parser.lines]
+    found = [(" ".join("".join(parts).split()), tags, main, doubtful) for parts, tags, main, doubtful in parser.lines]
     found = [f for f in found if f[0]]
     if not found:
         return ""
-    keep = dense(smooth(np.array([len(text) / max(1, tags) for text, tags, _ in found], float), sigma))
-    mains = {main for (_, _, main), k in zip(found, keep, strict=True) if k and main}
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in found], float)
+    smoothed = smooth(ratios, sigma)
+    least = least_dense(smoothed)
+    mains = {main for (_, _, main, _), ratio in zip(found, smoothed, strict=True) if ratio >= least and main}
     if mains:
-        return "\n\n".join(text for text, _, main in found if main in mains)
-    at = np.flatnonzero(keep)
-    return "\n\n".join(text for text, _, _ in found[at[0] : at[-1] + 1])
+        return "\n\n".join(text for (text, _, main, doubtful), ratio in zip(found, ratios) if main in mains and (ratio >= least or not doubtful))
+    at = np.flatnonzero(smoothed >= least)
+    return "\n\n".join(text for text, _, _, _ in found[at[0] : at[-1] + 1])
 
 
 def main_text_column(html):
