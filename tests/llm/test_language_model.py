@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.reference import DOCS, SPACE_WORD, lower, odd_documents
 from wordmill.llm import language_model
-from wordmill.llm.language_model import END, SYMBOLS, Network, learn, log_likelihood, score, score_symbols, train
+from wordmill.llm.language_model import END, SYMBOLS, Network, gradients, learn, log_likelihood, score, score_symbols, train
 
 
 def test_probabilities_sum_to_one():
@@ -26,13 +26,41 @@ def test_state_is_carried_across_windows():
     for text in texts:
         state, last, total = np.zeros((1, 16), np.float32), np.array([END]), 0.0
         for symbol in text:
-            state = net.step(last, state)[0]
+            state = net.step(net.inputs[last], state)[0]
             last = np.array([symbol])
             total += log_likelihood(net, state, last)[0]
         want.append(total)
     assert np.allclose(score_symbols(net, texts), want, rtol=1e-4)
 
 
+def test_gradients_equal_differences_of_the_loss():
+    """Each array's gradient against the change of the loss when one of its weights is moved a little."""
+    rnd = np.random.default_rng(7)
+    net = Network.new(np.ones(SYMBOLS), hidden=5)
+    for k, w in vars(net).items():
+        setattr(net, k, w.astype(np.float32) * 4)
+    seen, wanted = rnd.integers(0, 60, (2, 6, 9))
+    state = rnd.normal(size=(9, 5)).astype(np.float32)
+
+    def loss():
+        at, total = state, 0.0
+        for now, then in zip(seen, wanted, strict=True):
+            at = net.step(net.inputs[now], at)[0]
+            total -= log_likelihood(net, at, then).astype(float).sum()
+        return total
+
+    for weights, gradient in zip(vars(net).values(), gradients(net, seen, wanted, state)[1], strict=True):
+        assert weights.shape == gradient.shape
+        for i in np.argsort(-abs(gradient), axis=None)[:4]:
+            kept = weights.flat[i]
+            weights.flat[i] = kept + 0.01
+            more = loss()
+            weights.flat[i] = kept - 0.01
+            less = loss()
+            weights.flat[i] = kept
+            assert math.isclose((more - less) / 0.02, gradient.flat[i], rel_tol=0.02, abs_tol=0.02)
+
+
 def test_training_learns_what_needs_memory():
     """Which of two symbols follows depends on one seen two steps before."""
     rnd = random.Random(3)

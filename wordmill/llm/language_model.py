@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ ENDINGS = 63
 SYMBOLS = CLASSES * CLASSES
 END = 0
 WINDOW = 64
+#: Texts scored in step with each other; their states fit into a processor's cache.
+SIDE_BY_SIDE = 256
 #: Symbols one task learns from, about 600 updates.
 SHARE = 600 * 32 * 32
 
@@ -60,34 +63,120 @@ class Network:
         bias = np.log(share.sum(axis=1) / share.sum()), np.log(share / share.sum(axis=1, keepdims=True))
         return cls(draw(SYMBOLS, 3 * hidden), draw(hidden, 3 * hidden), draw(hidden, CLASSES), draw(CLASSES, hidden, CLASSES), *(b.astype(np.float32) for b in bias))
 
-    def step(self, symbol: np.ndarray, state: np.ndarray):
-        """The next state, with what the backward pass needs."""
+    def step(self, given: np.ndarray, state: np.ndarray):
+        """The next state from the symbols' rows of ``inputs``, with what the backward pass needs."""
         h = state.shape[1]
-        given, own = self.inputs[symbol], state @ self.gates
-        both = 0.5 * np.tanh(0.5 * (given[:, : 2 * h] + own[:, : 2 * h])) + 0.5
+        own = state @ self.gates
+        both = given[:, : 2 * h] + own[:, : 2 * h]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
         keep, reset = both[:, :h], both[:, h:]
-        new = np.tanh(given[:, 2 * h :] + reset * own[:, 2 * h :])
-        return new + keep * (state - new), keep, reset, new, own[:, 2 * h :]
+        new = reset * own[:, 2 * h :]
+        new += given[:, 2 * h :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, own[:, 2 * h :]
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def by_class(net: Network, states: np.ndarray, symbols: np.ndarray):
+    """Predictions for ``symbols``, which are put in order of their class.
+
+    Returned are the order, the classes' bounds in it, and the unnormalised
+    log-probabilities of the classes and of the words within the right class,
+    with a column for each symbol.
+    """
+    group = symbols // CLASSES
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    own = np.ascontiguousarray(states.take(order, axis=0).T)
+    classes = net.classes.T @ own + net.class_bias[:, None]
+    words = np.empty_like(classes)
+    for c in range(CLASSES):
+        part = slice(bounds[c], bounds[c + 1])
+        words[:, part] = net.words[c].T @ own[:, part] + net.word_bias[c][:, None]
+    return order, bounds, own, classes, words
+
+
+def exponentials(x: np.ndarray) -> np.ndarray:
+    """``exp(x)`` in place, up to a factor for each column that keeps it finite."""
+    x -= x.max(axis=0)
+    return np.exp(x, out=x)
 
 
 def log_likelihood(net: Network, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Natural log-probability of each symbol given the state before it."""
-    group, word = symbols // CLASSES, symbols % CLASSES
-    out = log_softmax(states @ net.classes + net.class_bias)[np.arange(len(symbols)), group]
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        own = order[bounds[c] : bounds[c + 1]]
-        if len(own):
-            out[own] += log_softmax(states[own] @ net.words[c] + net.word_bias[c])[np.arange(len(own)), word[own]]
+    order, _, _, *parts = by_class(net, states, symbols)
+    every, out = np.arange(len(symbols)), np.empty(len(symbols), np.float32)
+    found = np.zeros(len(symbols), np.float32)
+    for x, wanted in zip(parts, np.divmod(symbols[order], CLASSES), strict=True):
+        x -= x.max(axis=0)
+        found += x[wanted, every]
+        found -= np.log(np.exp(x, out=x).sum(axis=0))
+    out[order] = found
     return out
 
 
+def gradients(net: Network, seen: np.ndarray, wanted: np.ndarray, state: np.ndarray):
+    """The state after a window, and the gradient of its summed loss for each of the network's arrays.
+
+    ``seen`` and ``wanted`` have a row for each step and a column for each strand.
+    """
+    steps, batch = seen.shape
+    h = state.shape[1]
+    given = net.inputs.take(seen, axis=0)
+    before, after, keep, reset, new, own = np.empty((6, steps, batch, h), np.float32)
+    for t in range(steps):
+        before[t] = state
+        state, keep[t], reset[t], new[t], own[t] = net.step(given[t], state)
+        after[t] = state
+
+    symbols, every = wanted.ravel(), np.arange(wanted.size)
+    order, bounds, states, classes, words = by_class(net, after.reshape(-1, h), symbols)
+    for x, right in zip((classes, words), np.divmod(symbols[order], CLASSES), strict=True):
+        exponentials(x)
+        x /= x.sum(axis=0)
+        x[right, every] -= 1
+    d_words, d_word_bias = np.zeros_like(net.words), np.zeros_like(net.word_bias)
+    d_sorted = net.classes @ classes
+    for c in range(CLASSES):
+        part = slice(bounds[c], bounds[c + 1])
+        d_words[c] = states[:, part] @ words[:, part].T
+        d_word_bias[c] = words[:, part].sum(axis=1)
+        d_sorted[:, part] += net.words[c] @ words[:, part]
+    d_states = np.empty((wanted.size, h), np.float32)
+    d_states[order] = d_sorted.T
+    d_states = d_states.reshape(steps, batch, h)
+
+    # By how much a change of the state passes on to each gate; only the product with it runs step by step.
+    passed = np.empty((steps, batch, 3, h), np.float32)
+    free = 1 - keep
+    to_new = free * (1 - new * new)
+    free *= keep
+    np.multiply(free, before - new, out=passed[:, :, 0])
+    new_reset = np.multiply(to_new, reset, out=passed[:, :, 2])
+    np.multiply(new_reset, own * (1 - reset), out=passed[:, :, 1])
+    carried = np.zeros((batch, h), np.float32)
+    back = np.ascontiguousarray(net.gates.T)
+    for t in range(steps - 1, -1, -1):
+        d = d_states[t]
+        d += carried
+        passed[t] *= d[:, None]
+        carried = d * keep[t] + passed[t].reshape(batch, -1) @ back
+    d_own = passed.reshape(-1, 3 * h)
+    d_gates = before.reshape(-1, h).T @ d_own
+    # The input's share of the new state isn't reset.
+    np.multiply(to_new, d_states, out=passed[:, :, 2])
+    order = np.argsort(seen.ravel().astype(np.int16), kind="stable")
+    read, first = np.unique(seen.ravel()[order], return_index=True)
+    d_inputs = np.zeros_like(net.inputs)
+    d_inputs[read] = np.add.reduceat(d_own.take(order, axis=0), first, axis=0)
+    return state, [d_inputs, d_gates, states @ classes.T, d_words, classes.sum(axis=1), d_word_bias]
+
+
 def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, rate: float = 0.01, least_updates: int = 600) -> Network:
     """Truncated backpropagation through time over all of ``stream``, cut into parallel strands, with Adam.
 
@@ -99,53 +188,19 @@ def train(net: Network, stream: np.ndarray, steps: int = 32, batch: int = 32, ra
     length = -(-len(stream) // batch)
     # Strands overlap by a few symbols where the stream can't be cut evenly.
     first = np.arange(batch) * (len(stream) - length) // max(1, batch - 1)
-    strands = np.append(END, stream)[first[:, None] + np.arange(length + 1)]
+    strands = np.append(END, stream)[first + np.arange(length + 1)[:, None]]
     windows = -(-length // steps)
     updates = windows * -(-least_updates // windows)
     weights = list(vars(net).values())
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    h = net.gates.shape[0]
     for update in range(1, updates + 1):
         at = (update - 1) % windows * steps
         if at == 0:
-            state = np.zeros((batch, h), np.float32)
-        wanted = strands[:, at + 1 : at + steps + 1]
-        seen = strands[:, at : at + wanted.shape[1]]
-        trace = []
-        for t in range(seen.shape[1]):
-            before = state
-            state, *parts = net.step(seen[:, t], state)
-            trace.append((before, state, *parts))
-        states, symbols = np.concatenate([s[1] for s in trace]), wanted.T.ravel()
-        group, word, every = symbols // CLASSES, symbols % CLASSES, np.arange(len(symbols))
-        grads = [np.zeros_like(w) for w in weights]
-        d_inputs, d_gates, d_classes, d_words, d_class_bias, d_word_bias = grads
-        error = np.exp(log_softmax(states @ net.classes + net.class_bias))
-        error[every, group] -= 1
-        d_classes += states.T @ error
-        d_class_bias += error.sum(axis=0)
-        d_states = error @ net.classes.T
-        for c in np.unique(group):
-            own = np.flatnonzero(group == c)
-            error = np.exp(log_softmax(states[own] @ net.words[c] + net.word_bias[c]))
-            error[np.arange(len(own)), word[own]] -= 1
-            d_words[c] = states[own].T @ error
-            d_word_bias[c] = error.sum(axis=0)
-            d_states[own] += error @ net.words[c].T
-        d_states = d_states.reshape(-1, batch, h)
-        carried = np.zeros((batch, h), np.float32)
-        for t in range(seen.shape[1] - 1, -1, -1):
-            before, _, keep, reset, new, own = trace[t]
-            d = d_states[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            np.add.at(d_inputs, seen[:, t], np.concatenate([d_keep, d_reset, d_new], axis=1))
-            d_own = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            d_gates += before.T @ d_own
-            carried = d * keep + d_own @ net.gates.T
-        norm = np.sqrt(sum(float((g * g).sum()) for g in grads)) / len(symbols)
-        scale = min(1.0, 1.0 / max(norm, 1e-9)) / len(symbols)
+            state = np.zeros((batch, net.gates.shape[0]), np.float32)
+        wanted = strands[at + 1 : at + steps + 1]
+        state, grads = gradients(net, strands[at : at + len(wanted)], wanted, state)
+        norm = np.sqrt(sum(float((g * g).sum()) for g in grads)) / wanted.size
+        scale = min(1.0, 1.0 / max(norm, 1e-9)) / wanted.size
         pace = rate * min(1.0, 2 * (1 - update / (updates + 1)))
         for w, g, m, s in zip(weights, grads, mean, spread, strict=True):
             g *= scale
@@ -198,27 +253,33 @@ def learn(net: Network, texts: DataFrame, tokens: int) -> Network:
 
 def score_symbols(net: Network, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-likelihood of each symbol sequence, all of them ending in END."""
+    order = np.argsort([-len(t) for t in texts], kind="stable")
+    out = np.empty(len(texts))
+    for at in range(0, len(order), SIDE_BY_SIDE):
+        own = order[at : at + SIDE_BY_SIDE]
+        out[own] = score_together(net, [texts[i] for i in own])
+    return out
+
+
+def score_together(net: Network, texts: list[np.ndarray]) -> np.ndarray:
+    """``score_symbols`` for a few sequences, the longest first, which advance in step."""
     size = np.array([len(t) for t in texts])
-    order = np.argsort(-size, kind="stable")
-    first = np.concatenate([[0], np.cumsum(size)[:-1]])[order]
-    flat, size = np.concatenate(texts), size[order]
-    active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
+    flat, first = np.concatenate(texts), np.cumsum(size) - size
+    active = np.searchsorted(-size, -np.arange(size[0]), side="left")
     total = np.zeros(len(texts))
     state = np.zeros((len(texts), net.gates.shape[0]), np.float32)
     last = np.full(len(texts), END, flat.dtype)
     for begin in range(0, len(active), WINDOW):
         states, symbols, owner = [], [], []
         for n in active[begin : begin + WINDOW]:
-            state = net.step(last[:n], state[:n])[0]
+            state = net.step(net.inputs.take(last[:n], axis=0), state[:n])[0]
             last = flat[first[:n] + begin + len(states)]
             states.append(state)
             symbols.append(last)
             owner.append(np.arange(n))
         found = log_likelihood(net, np.concatenate(states), np.concatenate(symbols))
         total += np.bincount(np.concatenate(owner), weights=found, minlength=len(total))
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
+    return total
 
 
 def count_words(batches):
@@ -228,8 +289,8 @@ def count_words(batches):
         for text in batch["text"]:
             seen.update((text or "").encode().lower().split())
         words = list(seen)
-        frame = pd.DataFrame({"word": words, "hash": [digest(w) for w in words], "ending": [ending(w) for w in words], "n": list(seen.values())})
-        yield pd.concat([frame, pd.DataFrame({"word": [b""], "hash": [0], "ending": [END], "n": [len(batch)]})])
+        frame = pd.DataFrame({"word": words, "ending": [ending(w) for w in words], "n": list(seen.values())})
+        yield pd.concat([frame, pd.DataFrame({"word": [b""], "ending": [END], "n": [len(batch)]})])
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
@@ -249,9 +310,9 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     return counts.where(power >= lowest).toPandas().sort_values(["n", "hash"], ascending=[False, True], ignore_index=True)
 
 
-def digest(word: bytes) -> int:
-    """Signed 64-bit hash of a word."""
-    return xxhash.xxh64_intdigest(word) - 2**63
+def digests(words: list[bytes]) -> np.ndarray:
+    """The words' hashes as Spark's ``xxhash64`` gives them."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).view(np.int64)
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 200_000) -> DataFrame:
@@ -269,7 +330,8 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     taught = texts.where("training")
-    counts = taught.select("text").mapInPandas(count_words, "word binary, hash long, ending int, n long")
+    counts = taught.select("text").mapInPandas(count_words, "word binary, ending int, n long")
+    counts = counts.withColumn("hash", F.xxhash64("word"))
     counts = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     by_ending = {r.ending: (r.n, r.v) for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     tokens, distinct = sum(n for n, _ in by_ending.values()), sum(v for _, v in by_ending.values())
@@ -297,7 +359,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     def symbols_of(text: str | None):
         """Symbols with the end, numbers of the frequent words, and the other words."""
         words = (text or "").encode().lower().split()
-        number = np.array([lookup.get(w, -1) for w in words], np.int64)
+        number = np.fromiter(map(lookup.get, words, repeat(-1)), np.int64, len(words))
         rare = [words[i] for i in np.flatnonzero(number < 0)]
         found = np.zeros(len(words) + 1, np.int64)
         found[:-1] = symbol[number] if len(symbol) else 0
@@ -318,7 +380,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
                 known.append(len(numbers) + (end_log > 0))
                 base.append(count_log[numbers].sum() + end_log - len(found) * norm)
                 extra.append(within[numbers].sum() - ending_total[endings].sum())
-                rare.append([digest(w) for w in others])
+                rare.append(digests(others))
             yield batch[["id_text", "training"]].assign(n_tokens=size, n_known=known, base_score=base, score=extra, rare=rare, symbols=held)
 
     # Ids travel as text: pandas would turn a nullable number into a float.
