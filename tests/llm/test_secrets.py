@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from wordmill.llm.secrets import KINDS, infer_format, known_spans, learn_format, redacted_column, secrets_column
+from wordmill.llm.secrets import KINDS, find_secrets, infer_format, known_spans, learn_format, redacted_column, secrets_column
 
 
 def fake(rnd, n=40, chars="0123456789abcdef"):
@@ -50,3 +50,31 @@ def test_no_labels_and_redaction(spark):
     got = [r[0] for r in docs.select(redacted_column(F.col("text"), None)).collect()]
     assert got == ["nothing here", None, "my [secret] stays"]
     assert learn_format(docs.limit(0)) is None
+
+
+def test_formats_keep_their_lengths():
+    rnd = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    samples = [fake(rnd, n, letters + "0123456789") for n in (20, 40) for _ in range(150)]
+    model = infer_format(samples)
+    assert sorted(model.formats) == [20, 40] and all(len(states) > n for n, (_, states) in model.formats.items())
+    found = lambda n, chars: sum(model.score(fake(rnd, n, chars)) >= model.threshold for _ in range(100))
+    assert found(20, letters) >= 70 and found(40, letters) >= 70
+    assert all(found(n, letters + "0123456789") == 0 for n in (17, 19, 21, 39, 41, 60, 300))
+    assert all(model.score(w) < model.threshold for w in ("internationalization", "donaudampfschifffahrtsgesellschaftsraete", "a-path/to-some-file1"))
+
+
+def test_letters_alone_are_found_in_text():
+    rnd = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    model = infer_format([fake(rnd, 40, letters + "0123456789") for _ in range(300)])
+    texts = [f"here {fake(rnd, 40, letters)} it is" for _ in range(100)]
+    assert sum(find_secrets(t, model) == [(5, 3, 45)] for t in texts) >= 70
+    assert find_secrets("no digit, no credential, only words", model) == find_secrets(None, model) == []
+
+
+def test_odd_samples():
+    assert infer_format([""]) is None
+    model = infer_format(["0a1b2c3d4e5f0a1b"] * 3)
+    assert model.score("") == -float("inf") and model.score("0a1b") == -float("inf")
+    assert model.score("0a1b2c3d4e5f0a1b") >= model.threshold

@@ -1,10 +1,10 @@
 """Finding credentials in text: fixed patterns, and formats inferred from what the patterns label.
 
 Credentials matched by the patterns label the formats in use. From a sample of
-them a prefix tree is built over character classes, and states whose outgoing
-frequencies agree within a Hoeffding bound are merged, which leaves a small
-probabilistic automaton. Every token of the corpus that could be a credential is
-then scored by its likelihood under the automaton against random characters.
+them a prefix tree is built over character classes for each length, and states
+whose outgoing frequencies agree within a Hoeffding bound are merged. That leaves
+a small probabilistic automaton for each length. Every token of the corpus that could be a credential is then
+scored by its likelihood under its length's automaton against ordinary words.
 """
 
 from __future__ import annotations
@@ -23,13 +23,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "format")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 LETTER = re.compile(r"[A-Za-z]")
 #: Character classes of the automata, with their sizes.
 CLASSES = {"0123456789": "9", "abcdef": "a", "ghijklmnopqrstuvwxyz": "g", "ABCDEF": "A", "GHIJKLMNOPQRSTUVWXYZ": "G", "+/_.=-": "."}
 CLASS_OF = str.maketrans({c: name for chars, name in CLASSES.items() for c in chars})
-SIZE = {name: len(chars) for chars, name in CLASSES.items()}
-END = "$"
+#: Rough share of each class in the long words, names and paths of ordinary text.
+ORDINARY = {"9": 0.04, "a": 0.28, "g": 0.6, "A": 0.01, "G": 0.02, ".": 0.05}
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -53,46 +52,65 @@ def credentials(text: str) -> list[str]:
     return out
 
 
+#: An automaton's states: the visits of each, and its symbols with their counts and next states.
+States = dict[int, tuple[int, dict[str, tuple[int, int]]]]
+
+
 @dataclass
 class FormatModel:
-    """Automaton state -> symbol -> (probability, next state), and the lowest score to report."""
+    """For each length of credential, its share of the samples and its automaton; and the lowest score to report.
+
+    The default reports a token if it fits the format a million times better than
+    ordinary text, about what it takes when few tokens are credentials.
+    """
 
-    states: dict[int, dict[str, tuple[float, int]]]
-    threshold: float
+    formats: dict[int, tuple[float, States]]
+    threshold: float = 20.0
 
     def score(self, token: str) -> float:
-        """Mean log2 likelihood per character against characters drawn at random; minus infinity if impossible."""
-        state, total = 0, 0.0
-        chars = token.translate(CLASS_OF)
-        for c in chars:
-            step = self.states[state].get(c)
-            if step is None:
-                return -math.inf
-            total += math.log2(step[0] * sum(SIZE.values()) / SIZE[c])
-            state = step[1]
-        return total / len(chars) if chars else -math.inf
-
-
-def infer_format(samples: list[str], confidence: float = 0.05) -> FormatModel | None:
-    """Merge the prefix tree of the samples into an automaton; None without samples.
-
-    States are visited breadth first. Each is merged into the first kept state
-    it is compatible with, or else kept. Merging sums counts and folds subtrees.
+        """Log2 of how much likelier the format makes the token, its length included, than ordinary text does.
+
+        Minus infinity if no sample is as long. A symbol that a state hasn't
+        seen counts as half a sighting and leads where most others go.
+        """
+        if len(token) not in self.formats:
+            return -math.inf
+        share, states = self.formats[len(token)]
+        state, total = 0, math.log2(share)
+        for c in token.translate(CLASS_OF):
+            visits, steps = states[state]
+            count, state = steps.get(c) or (0.5, max(steps.values())[1])
+            total += math.log2(count / (visits + 0.5) / ORDINARY[c])
+        return total
+
+
+def infer_format(samples: list[str]) -> FormatModel | None:
+    """Learn an automaton for each length of sample; None without samples."""
+    by_length: dict[int, list[str]] = {}
+    for sample in filter(None, samples):
+        by_length.setdefault(len(sample), []).append(sample)
+    total = sum(map(len, by_length.values()))
+    return FormatModel({n: (len(own) / total, merged_tree(own)) for n, own in by_length.items()}) if total else None
+
+
+def merged_tree(samples: list[str], confidence: float = 0.05) -> States:
+    """Merge the prefix tree of samples of one length into an automaton that starts at state 0.
+
+    The tree is gone through by depth, the most visited states first. Each is
+    merged into the first kept one of its depth that it is compatible with, or
+    else kept. Merging sums counts and folds subtrees.
     """
-    if not samples:
-        return None
     counts: list[dict[str, int]] = [{}]
     child: list[dict[str, int]] = [{}]
     for sample in samples:
         at = 0
-        for c in sample.translate(CLASS_OF) + END:
+        for c in sample.translate(CLASS_OF):
             counts[at][c] = counts[at].get(c, 0) + 1
-            if c != END:
-                if c not in child[at]:
-                    child[at][c] = len(counts)
-                    counts.append({})
-                    child.append({})
-                at = child[at][c]
+            if c not in child[at]:
+                child[at][c] = len(counts)
+                counts.append({})
+                child.append({})
+            at = child[at][c]
     bound = math.sqrt(0.5 * math.log(2 / confidence))
 
     def compatible(a: int, b: int) -> bool:
@@ -100,21 +118,17 @@ def infer_format(samples: list[str], confidence: float = 0.05) -> FormatModel |
         while todo:
             a, b = todo.pop()
             na, nb = sum(counts[a].values()), sum(counts[b].values())
-            if not na or not nb:
-                continue
-            allowed = bound * (1 / math.sqrt(na) + 1 / math.sqrt(nb))
-            if any(abs(counts[a].get(c, 0) / na - counts[b].get(c, 0) / nb) > allowed for c in {*counts[a], *counts[b]}):
-                return False
-            # Below this many visits the bound exceeds 1 and can't tell states apart.
-            todo += [(child[a][c], child[b][c]) for c in child[a].keys() & child[b].keys() if min(counts[a][c], counts[b][c]) > 2]
+            if na and nb:
+                allowed = bound * (1 / math.sqrt(na) + 1 / math.sqrt(nb))
+                if any(abs(counts[a].get(c, 0) / na - counts[b].get(c, 0) / nb) > allowed for c in {*counts[a], *counts[b]}):
+                    return False
+            todo += [(child[a][c], child[b][c]) for c in child[a].keys() & child[b].keys()]
         return True
 
     def fold(a: int, b: int) -> None:
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
-            if a == b:
-                continue
             for c, n in counts[b].items():
                 counts[a][c] = counts[a].get(c, 0) + n
             for c, below in child[b].items():
@@ -123,26 +137,21 @@ def infer_format(samples: list[str], confidence: float = 0.05) -> FormatModel |
                 else:
                     child[a][c] = below
 
-    kept, waiting = [0], [(0, c) for c in sorted(child[0])]
-    while waiting:
-        parent, c = waiting.pop(0)
-        state = child[parent][c]
-        if state in kept:
-            continue
-        into = next((k for k in kept if compatible(k, state)), None)
-        if into is None:
-            kept.append(state)
-            waiting += [(state, d) for d in sorted(child[state])]
-        else:
-            child[parent][c] = into
-            fold(into, state)
-            waiting += [(into, d) for d in sorted(child[into]) if child[into][d] not in kept and (into, d) not in waiting]
-    states = {k: {c: (n / sum(counts[k].values()), child[k].get(c, 0)) for c, n in counts[k].items()} for k in kept}
-    model = FormatModel(states, 0.0)
-    scores = sorted(model.score(s) for s in samples)
-    # Nineteen in twenty labelled credentials reach the threshold; random characters score below zero.
-    model.threshold = max(0.2, scores[len(scores) // 20])
-    return model
+    states, layer = {}, [0]
+    while layer:
+        below: list[int] = []
+        steps = [(parent, c, state) for parent in layer for c, state in sorted(child[parent].items())]
+        for parent, c, state in sorted(steps, key=lambda s: -sum(counts[s[2]].values())):
+            into = next((k for k in below if compatible(k, state)), None)
+            if into is None:
+                below.append(state)
+            else:
+                child[parent][c] = into
+                fold(into, state)
+        for k in layer:
+            states[k] = sum(counts[k].values()), {c: (n, child[k][c]) for c, n in counts[k].items()}
+        layer = below
+    return states
 
 
 def learn_format(docs: DataFrame, text_col: str = "text", sample_docs: int = 50_000, sample_credentials: int = 400) -> FormatModel | None:
@@ -166,11 +175,11 @@ def find_secrets(text: str | None, model: FormatModel | None) -> list[tuple[int,
     """(start, kind number, end) of all spans: pattern matches and tokens that fit the format outside them."""
     text = text or ""
     spans = known_spans(text)
-    if model and DIGIT.search(text):
+    if model:
         taken = list(spans)
         for m in CANDIDATE.finditer(text):
             token = m[0]
-            if DIGIT.search(token) and LETTER.search(token) and not any(s < m.end() and m.start() < e for s, _, e in taken):
+            if LETTER.search(token) and not any(s < m.end() and m.start() < e for s, _, e in taken):
                 if model.score(token) >= model.threshold:
                     spans.append((m.start(), 3, m.end()))
     return sorted(spans)
