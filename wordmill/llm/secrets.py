@@ -3,8 +3,9 @@
 Credentials matched by the patterns label the formats in use. From a sample of
 them a prefix tree is built over character classes for each length, and states
 whose outgoing frequencies agree within a Hoeffding bound are merged. That leaves
-a small probabilistic automaton for each length. Every token of the corpus that could be a credential is then
-scored by its likelihood under its length's automaton against ordinary words.
+a small probabilistic automaton for each length. Every token of the corpus that
+could be a credential is then scored by its likelihood under its length's
+automaton against ordinary words.
 """
 
 from __future__ import annotations
