@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wordmill.llm.language import language_column, learn
+from wordmill.llm.language import language_column, learn, letters
 
 ROWS = "doc_id long, text string, lang string, score int"
 SYLLABLES = {"xx": ["ba", "lo", "mi"], "yy": ["sch", "ung", "ter"], "ру": ["ов", "ни", "ка"]}
@@ -43,3 +43,8 @@ def test_nothing_learned(spark):
     none = learn(spark.createDataFrame([(1, "ba", None, 0)], ROWS))
     assert none.langs == []
     assert spark.createDataFrame([("ba",)], "t string").select(language_column(F.col("t"), none)["lang"]).first()[0] == "und"
+
+
+def test_letters_of_every_plane():
+    table = letters()
+    assert all((table[ord(c)] > 0) == c.isalpha() for c in "aé7 中\U00020000\U00030000\U00031350\U0001f600")

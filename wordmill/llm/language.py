@@ -55,7 +55,7 @@ class LanguageModel:
 def letters() -> np.ndarray:
     """By code point: 0 for no letter, otherwise the script's number plus 1."""
     table = np.zeros(0x110000, np.uint8)
-    table[[i for i in range(0x30000) if chr(i).isalpha()]] = len(SCRIPTS) + 1
+    table[[i for i in range(len(table)) if chr(i).isalpha()]] = len(SCRIPTS) + 1
     for number, ranges in enumerate(SCRIPTS.values(), 1):
         for first, last in ranges:
             part = table[first : last + 1]
