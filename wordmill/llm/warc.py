@@ -95,7 +95,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the largest ``page_id`` keeps the payload and the others refer to
     it. A null html is an empty payload; extra columns are left out. The
-    dictionary is built from about ``sample_pages`` records of up to 64 KB.
+    dictionary is built from about ``sample_pages`` records of up to 64 KB, at
+    most twice as many even if pages repeat.
     An empty table gives archives without records.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -105,7 +106,8 @@ def write_archives(
     rows = rows.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
 
     share = min(1.0, sample_pages / max(1, pages.count()))
-    drawn = pages.where(F.octet_length("html") <= 65536).where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    place = F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(1 << 30))
+    drawn = pages.where(F.octet_length("html") <= 65536).where(place < int(share * (1 << 30))).orderBy(place).limit(2 * sample_pages)
     samples = [record(r.page_id, r.url, r.html.encode(), "A" * 32, None) for r in drawn.select("page_id", "url", "html").collect()]
     words = train_dictionary(samples, dictionary_bytes)
     gap = struct.pack("<II", SKIP_MAGIC, 1)
