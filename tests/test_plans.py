@@ -65,3 +65,13 @@ def test_reports_avoid_slow_plan_nodes(spark, data_dir):
         plan = _plan(query(spark, folder))
         found = {node for node in SLOW_NODES if node in plan}
         assert found <= ALLOWED.get(name, set()), (name, found)
+
+
+def test_naming_the_file_of_every_line_searches_no_pattern(spark, tmp_path):
+    from wordmill.sources.text_files import read_text_lines
+
+    (tmp_path / "seg").mkdir()
+    (tmp_path / "seg" / "a b+c.txt").write_text("one\ntwo\n")
+    lines = read_text_lines(spark, str(tmp_path / "seg"), with_path=True)
+    assert sorted((r.path, r.text) for r in lines.collect()) == [("seg/a b+c.txt", "one"), ("seg/a b+c.txt", "two")]
+    assert "regexp_extract" not in _plan(lines)

@@ -120,7 +120,7 @@ def counts_per_folder(spark: SparkSession, folders: list[str], output_root: str,
         raise FileExistsError(f"output folders already exist: {taken[:5]}")
     number = spark.createDataFrame(list(enumerate(names)), "folder_no int, folder string")
     lines = read_text_lines(spark, folders, with_path=True).withColumn(
-        "folder", F.regexp_extract("path", r"^([^/]+)/", 1)
+        "folder", F.substring_index("path", "/", 1)
     )
     count, key = PER_FOLDER_COUNTS[job]
     per_folder = count(lines.select("folder", "text"), by=("folder",))
