@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -145,6 +146,28 @@ def test_resumable_job_survives_a_crash(spark, tmp_path):
     assert got == expected
 
 
+def test_resumable_steps_run_side_by_side(spark, tmp_path):
+    root = tmp_path / "in"
+    (root / "seg" / "below").mkdir(parents=True)
+    (root / "seg" / "below" / "f.txt").write_text("below\n")
+    names = ["a b+c.txt", "d%20e.txt", "f[1]{2}.txt", "g*?.txt"]
+    for name in names:
+        (root / "seg" / name).write_text("word\n")
+    running = threading.Barrier(2, timeout=60)
+    counted = jobs.read_text_lines
+
+    def meet(*args, **options):
+        running.wait()
+        return counted(*args, **options)
+
+    out = str(tmp_path / "out")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "read_text_lines", meet)
+        jobs.resumable_word_frequency_job(spark, f"{root}/*", out, files_per_step=1)
+    assert len(os.listdir(out + "._progress/steps")) == len(names)
+    assert [tuple(r) for r in read_counts_tsv(spark, out, "word").collect()] == [("word", 4)]
+
+
 def test_file_count_holds_after_an_aggregation(spark, tmp_path):
     # The session runs with as many shuffle partitions as files requested, the
     # case where the routing shuffle could be merged with the aggregation's.
