@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from tests.reference_words import words
-from wordmill.operators.neighbours import keyword_ranks, related_words
+from wordmill.operators.neighbours import closeness, keyword_ranks, line_words, neighbour_counts, related_words
 
 
 def made_up_texts(seed):
@@ -53,6 +53,20 @@ def test_related_words_by_full_comparison(spark):
     assert {r.word: r.related_word for r in got if r["rank"] == 1}["sofa"] == "couch"
 
 
+def test_neighbours_are_moved_once_and_rows_in_parts(spark):
+    near = neighbour_counts(line_words(spark.createDataFrame([("a b a a",), ("b c",)], "text string")), 2)
+    assert near._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, near.collect())) == [("a", "a", 4), ("a", "b", 3), ("b", "a", 3), ("b", "c", 1), ("c", "b", 1)]
+    # Made-up rows: word i has the contexts i to i + 4, and weight i + 1 for each; "none" has no context.
+    held = {str(i): (list(range(i, i + 5)), [i + 1.0] * 5) for i in range(12)} | {"none": ([], [])}
+    rows = spark.createDataFrame([(w, *r) for w, r in held.items()], "word string, contexts array<bigint>, weights array<double>")
+    pairs = spark.createDataFrame([(a, b) for a in held for b in held if a != b], "word string, other string")
+    product = lambda a, b: sum(x * y for c, x in zip(*held[a]) for d, y in zip(*held[b]) if c == d)
+    for size in (1000, 9):
+        got = closeness(pairs, rows, size).collect()
+        assert len(got) == 12 * 13 and all(r.closeness == product(r.word, r.related_word) for r in got)
+
+
 def test_keyword_scores_solve_the_linear_system(spark):
     texts = made_up_texts(2)
     names, m = matrix(texts, 1)

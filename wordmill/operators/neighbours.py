@@ -12,21 +12,34 @@ from wordmill.session import stored
 
 ROWS = 512
 
+#: Entries of context rows that a task compares with as many others; 16 bytes each.
+HELD = 1 << 24
+
 
 def line_words(texts: DataFrame, col: str = "text") -> DataFrame:
     """``w``: the words of every line of every text; lines end at LF."""
     return texts.select(F.explode(F.split(col, "\n")).alias("line")).select(words_of("line").alias("w"))
 
 
-def neighbour_counts(lines: DataFrame, reach: int) -> DataFrame:
-    """``(a, b, cnt)``: how often ``b`` stands at most ``reach`` places before or after ``a``, from word arrays ``w``."""
+def neighbour_counts(lines: DataFrame, reach: int, among: DataFrame | None = None) -> DataFrame:
+    """``(a, b, cnt)``: how often ``b`` stands at most ``reach`` places before or after ``a``, from word arrays ``w``.
+
+    With ``among`` (distinct words in a column ``word``), only for pairs of these words.
+    """
 
     def with_following(places: int):
         return F.transform("w", lambda word, i: F.struct(word.alias("a"), F.get("w", i + places).alias("b")))
 
-    pairs = lines.select(F.inline(F.concat(*(with_following(k) for k in range(1, reach + 1))))).where("b IS NOT NULL").groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cnt"))
-    return both.groupBy("a", "b").agg(F.sum("cnt").alias("cnt"))
+    following = lines.select(F.inline(F.concat(*(with_following(k) for k in range(1, reach + 1))))).where("b IS NOT NULL")
+    # Both orders of two words are counted as one, so that each pair is moved once.
+    pairs = following.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("cnt"))
+    if among is not None:
+        known = lambda side: among.select(F.col("word").alias(side))
+        pairs = pairs.join(known("a"), "a").join(known("b"), "b")
+    row = lambda a, b, cnt: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), cnt.alias("cnt"))
+    # A word beside itself has the other before it and after it.
+    both = F.when(F.col("a") == F.col("b"), F.array(row("a", "b", 2 * F.col("cnt")))).otherwise(F.array(row("a", "b", F.col("cnt")), row("b", "a", F.col("cnt"))))
+    return pairs.select(F.inline(both))
 
 
 def context_rows(lines: DataFrame, min_count: int, reach: int) -> DataFrame:
@@ -37,8 +50,7 @@ def context_rows(lines: DataFrame, min_count: int, reach: int) -> DataFrame:
     """
     counted = lines.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     frequent = stored(counted.where(F.col("n") >= min_count).select("word"), "frequent-words")
-    known = lambda side: frequent.select(F.col("word").alias(side))
-    near = stored(neighbour_counts(lines, reach).join(known("a"), "a").join(known("b"), "b").select("a", "b", "cnt"), "neighbours")
+    near = stored(neighbour_counts(lines, reach, frequent), "neighbours")
     total = near.agg(F.sum("cnt")).first()[0] or 0
     sums = near.groupBy("a").agg(F.sum("cnt").alias("a_sum"))
     beside = near.join(sums, "a").join(sums.select(F.col("a").alias("b"), F.col("a_sum").alias("b_sum")), "b")
@@ -58,6 +70,39 @@ def signs(contexts: np.ndarray, dims: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
+def closeness(near: DataFrame, rows: DataFrame, held: int = HELD) -> DataFrame:
+    """``word, related_word, closeness``: the cosine of the context rows of each pair ``word, other`` in ``near``.
+
+    A row is much larger than a pair, and stands in many pairs. Rows are therefore dealt into
+    parts of about ``held`` entries, and each two parts meet once, with all pairs between them.
+    """
+    entries = rows.agg(F.sum(F.size("contexts"))).first()[0] or 0
+    rights = max(1, -(-entries // held))
+    lefts = max(rights, -(-rows.sparkSession.sparkContext.defaultParallelism // rights))
+    part = lambda word, parts: F.pmod(F.xxhash64(word), F.lit(parts)).cast("int")
+    asked = near.groupBy("word", part("other", rights).alias("right")).agg(F.collect_list("other").alias("others"))
+    asked = asked.join(rows, "word").withColumn("left", part("word", lefts))
+    theirs = rows.toDF("other", "known", "strengths").withColumn("to", part("other", rights)).withColumn("from", F.explode(F.sequence(F.lit(0), F.lit(lefts - 1))))
+
+    def compare(asked: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        rows = dict(zip(theirs["other"], zip(theirs["known"], theirs["strengths"])))
+        words, others, cosines = [], [], []
+        for word, contexts, weights, wanted in zip(asked["word"], asked["contexts"], asked["weights"], asked["others"]):
+            for other in wanted:
+                known, strengths = rows[other]
+                cosine = 0.0
+                if len(contexts) and len(known):
+                    at = np.searchsorted(contexts, known)
+                    shared = contexts.take(at, mode="clip") == known
+                    cosine = float(weights[at[shared]] @ strengths[shared])
+                words.append(word)
+                others.append(other)
+                cosines.append(cosine)
+        return pd.DataFrame({"word": words, "related_word": others, "closeness": cosines}, dtype=object)
+
+    return asked.groupBy("left", "right").cogroup(theirs.groupBy("from", "to")).applyInPandas(compare, "word string, related_word string, closeness double")
+
+
 def related_words(texts: DataFrame, k: int = 10, min_count: int = 20, reach: int = 2, dims: int = 512, tried: int = 60, block_size: int = 4096) -> DataFrame:
     """The ``k`` words used most like each word: ``word, rank, related_word, closeness``.
 
@@ -91,7 +136,7 @@ def related_words(texts: DataFrame, k: int = 10, min_count: int = 20, reach: int
                 close[own[:, None] == others] = -2
                 best = np.argsort(-close, axis=1, kind="stable")[:, :tried]
                 found.append(pd.DataFrame({"word": np.repeat(own, best.shape[1]), "other": others[best].ravel(), "score": np.take_along_axis(close, best, 1).ravel()}))
-        return pd.concat(found).query("score > -2") if found else pd.DataFrame({"word": [], "other": [], "score": []})
+        return pd.concat(found).query("score > -2") if found else pd.DataFrame({"word": [], "other": [], "score": []}, dtype=object)
 
     left = placed.withColumn("met", every).toDF("word", "vector", "own", "met").groupBy("own", "met")
     right = placed.withColumn("met", every).toDF("word", "vector", "met", "own").groupBy("own", "met")
@@ -99,16 +144,7 @@ def related_words(texts: DataFrame, k: int = 10, min_count: int = 20, reach: int
     place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("score"), "other"))
     near = near.withColumn("place", place).where(F.col("place") <= tried).select("word", "other")
 
-    @F.pandas_udf("double")
-    def cosine(a: pd.Series, x: pd.Series, b: pd.Series, y: pd.Series) -> pd.Series:
-        out = np.zeros(len(a))
-        for i, (p, v, q, w) in enumerate(zip(a, x, b, y)):
-            _, at, to = np.intersect1d(p, q, assume_unique=True, return_indices=True)
-            out[i] = np.asarray(v)[at] @ np.asarray(w)[to] if len(at) else 0.0
-        return pd.Series(out)
-
-    theirs = rows.toDF("other", "their_contexts", "their_weights")
-    scored = near.join(rows, "word").join(theirs, "other").select("word", F.col("other").alias("related_word"), cosine("contexts", "weights", "their_contexts", "their_weights").alias("closeness"))
+    scored = closeness(near, rows)
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("closeness"), "related_word")).cast("int")
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("word", "rank", "related_word", "closeness")
 
